@@ -1,0 +1,28 @@
+"""The silver and gold jobs against the reference SQL, on the shipped tables."""
+
+import pytest
+
+from learnscope.plans import gold, reference_sql as ref, silver
+from tests.helpers import assert_same, data_dir, duck
+
+CASES = [
+    (silver.activity_windows_job, ref.ACTIVITY_WINDOWS_SQL),
+    (silver.attributed_video_events_job, ref.ATTRIBUTED_VIDEO_EVENTS_SQL),
+    (silver.attributed_assessment_events_job, ref.ATTRIBUTED_ASSESSMENT_EVENTS_SQL),
+    (silver.activity_spine_job, ref.ACTIVITY_SPINE_SQL),
+    (silver.message_signals_job, ref.MESSAGE_SIGNALS_SQL),
+    (silver.video_sessions_job, ref.VIDEO_SESSIONS_SQL),
+    (silver.video_session_stats_job, ref.VIDEO_SESSION_STATS_SQL),
+    (silver.video_signals_job, ref.VIDEO_SIGNALS_SQL),
+    (silver.assessment_signals_job, ref.ASSESSMENT_SIGNALS_SQL),
+    (gold.activity_engagement_job, ref.ACTIVITY_ENGAGEMENT_SQL),
+    (gold.activity_funnel_job, ref.ACTIVITY_FUNNEL_SQL),
+    (gold.cumulative_engagement_job, ref.CUMULATIVE_ENGAGEMENT_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference(spark, folder, job, sql):
+    path = data_dir(folder)
+    assert_same(job(spark, path), duck(path), sql)
