@@ -24,7 +24,7 @@ from learnscope.constants import (
 )
 from learnscope.functions import any_flag, count_when, parse_ts
 from learnscope.operators.attribution import attribute
-from learnscope.operators.sessionize import number_sessions, session_summaries
+from learnscope.operators.sessionize import drop_rule, number_sessions, session_summaries
 from learnscope.sources.tables import load_sources
 
 PAIR = ["student_id", "activity_id"]
@@ -152,7 +152,13 @@ def video_sessions(video_events: DataFrame) -> DataFrame:
     A session opens where the previous event's progress is NULL (or there is
     none) or progress strictly drops; order is time, progress (NULL last), type.
     """
-    return number_sessions(video_events, PAIR, "event_ts", "progress_percent", "event_type")
+    return number_sessions(video_events, PAIR, "event_ts", _viewing_order(), "progress_percent", drop_rule)
+
+
+def _viewing_order():
+    """Order of a pair's video events: time, then progress (NULL last), then type (NULL last)."""
+    return [F.col("event_ts").asc(), F.col("progress_percent").asc_nulls_last(),
+            F.col("event_type").asc_nulls_last()]
 
 
 def _session_aggs() -> dict:
@@ -170,9 +176,8 @@ def _session_aggs() -> dict:
 
 
 def _sessions(video_events: DataFrame) -> DataFrame:
-    sessions, _ = session_summaries(video_events, PAIR, "event_ts", "progress_percent", "event_type",
-                                    _session_aggs())
-    return sessions
+    return session_summaries(video_events, PAIR, "event_ts", _viewing_order(), "progress_percent", drop_rule,
+                             _session_aggs())
 
 
 def _best_key(with_number: bool):
