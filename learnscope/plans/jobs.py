@@ -10,9 +10,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnscope.constants import LOG_TIME_COLUMNS
+from learnscope.operators import sketches
 from learnscope.plans import activity, gold, quality, reports, roster, silver
+from learnscope.plans import models as learned
 from learnscope.sources.tables import Sources, load_sources
 
 # Default check times for the time-relative reports: the logs cover January to
@@ -235,3 +238,83 @@ def unattributed_video_events(spark, folder):
 def activity_label_drift(spark, folder):
     m = models(spark, folder)
     return quality.activity_label_drift(m.src.video, m.src.assessments, m.windows)
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+def approx_distinct_students_per_activity(spark, folder):
+    src = load_sources(spark, folder)
+    rows = (src.messages.select("activity_id", "student_id")
+            .unionByName(src.video.select("activity_id", "student_id"))
+            .unionByName(src.assessments.select("activity_id", "student_id"))
+            .where(F.col("activity_id").isNotNull()))
+    return (sketches.approx_distinct(rows, ["activity_id"], "student_id", rsd=0.01, exact_below=1000)
+            .withColumnRenamed("estimate", "students_estimate"))
+
+
+def approx_daily_active(spark, folder):
+    rows = activity.activity_rows(load_sources(spark, folder)).select(
+        F.to_date("ts").alias("activity_date"), "student_id")
+    return (sketches.approx_distinct(rows, ["activity_date"], "student_id", rsd=0.005, exact_below=2000)
+            .withColumnRenamed("estimate", "active_students"))
+
+
+def approx_progress_quantiles(spark, folder):
+    v = models(spark, folder).video_signals.where(F.col("activity_id").isNotNull())
+    q = sketches.approx_quantiles(v, ["activity_id"], "video_max_progress", {"p50": 0.5, "p90": 0.9})
+    return q.withColumnRenamed("n", "pairs")
+
+
+def approx_reply_latency_percentiles(spark, folder):
+    messages = load_sources(spark, folder).messages
+    latency = reports.reply_latency(messages).where(F.col("reply_seconds").isNotNull())
+    first_type = reports.first_prompt_type(messages)
+    joined = latency.join(first_type, (latency["student_id"].eqNullSafe(first_type["_s"])
+                                       & latency["activity_id"].eqNullSafe(first_type["_a"])), "left")
+    q = sketches.approx_quantiles(joined, ["first_prompt_type"], "reply_seconds",
+                                  {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return q.select("first_prompt_type", F.col("n").alias("replies"),
+                    *[F.col(c).cast("bigint").alias(c) for c in ("p50", "p90", "p99")])
+
+
+def heavy_hitter_students(spark, folder):
+    return sketches.heavy_hitters(load_sources(spark, folder).video, "student_id", support=0.005, error=0.00125)
+
+
+SAMPLE_SEED = 20250106
+
+
+def stratified_event_sample(spark, folder, seed: int = SAMPLE_SEED, k: int = 50):
+    return sketches.stratified_sample(load_sources(spark, folder).video, "activity_id", k, seed)
+
+
+# ---------------------------------------------------------------- households
+
+def household_components(spark, folder):
+    return roster.households(load_sources(spark, folder).students)
+
+
+# ---------------------------------------------------------------- models
+
+def completion_propensity(spark, folder):
+    m = models(spark, folder)
+    ex = learned.propensity_features(m.engagement, m.message_signals, m.video_signals, m.assessment_signals)
+    return learned.completion_propensity(ex)
+
+
+def student_clusters(spark, folder, k: int = 4):
+    m = models(spark, folder)
+    return learned.student_clusters(m.engagement, m.roster, k)
+
+
+DROPOUT_TRAIN_CUTOFF = datetime(2025, 3, 17)
+DROPOUT_SCORE_CUTOFF = datetime(2025, 4, 14)
+
+
+def dropout_risk(spark, folder):
+    src = load_sources(spark, folder)
+    return learned.dropout_risk(activity.activity_rows(src), DROPOUT_TRAIN_CUTOFF, DROPOUT_SCORE_CUTOFF)
+
+
+def activity_recommendation(spark, folder, k: int = 5):
+    return learned.activity_recommendation(models(spark, folder).engagement, k)

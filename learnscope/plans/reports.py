@@ -216,6 +216,18 @@ def reply_latency(messages: DataFrame) -> DataFrame:
                       seconds_between("first_outbound_ts", "first_reply_ts").alias("reply_seconds"))
 
 
+def first_prompt_type(messages: DataFrame) -> DataFrame:
+    """Per raw message pair (as `_s`, `_a`): the type of its earliest outbound message with a parsed time.
+
+    Ties on time go to the smallest type text.
+    """
+    out = (messages.where(F.col("direction") == OUTBOUND)
+           .select(*PAIR, parse_ts("message_ts").alias("ts"), "message_type").where(F.col("ts").isNotNull()))
+    return out.groupBy(*PAIR).agg(F.min(F.struct("ts", "message_type")).alias("_f")).select(
+        F.col("student_id").alias("_s"), F.col("activity_id").alias("_a"),
+        F.col("_f.message_type").alias("first_prompt_type"))
+
+
 def hourly_reply_rate(latency: DataFrame) -> DataFrame:
     """Share of prompted pairs that replied, by hour of their first outbound message.
 

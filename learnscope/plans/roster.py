@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from learnscope.operators.graph import connected_components
+
 ROSTER_COLUMNS = ["student_id", "school_id", "grade", "city", "parent_phone", "gender"]
 
 
@@ -60,3 +62,17 @@ def merge_roster_counts(stored_counts: DataFrame, new_rows: DataFrame) -> DataFr
     """
     return (stored_counts.unionByName(row_counts(new_rows))
             .groupBy(*ROSTER_COLUMNS).agg(F.sum("_n").alias("_n")))
+
+
+def households(students: DataFrame) -> DataFrame:
+    """Students grouped into households: linked by a shared parent phone, directly or in chains.
+
+    `household_id` is the smallest student id of the household; a student with
+    no shared phone is a household alone.
+    """
+    s = students.where(F.col("student_id").isNotNull())
+    labels = connected_components(s.select("student_id"), s.select("student_id", "parent_phone"),
+                                  "student_id", "parent_phone")
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
+    return labels.join(sizes, "label").select("student_id", F.col("label").alias("household_id"),
+                                              "household_size")
