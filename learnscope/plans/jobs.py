@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnscope.constants import LOG_TIME_COLUMNS
 from learnscope.operators import sketches
-from learnscope.plans import activity, gold, quality, reports, roster, silver
+from learnscope.plans import activity, build, gold, quality, reports, roster, silver
 from learnscope.plans import models as learned
 from learnscope.sources.tables import Sources, load_sources
 
@@ -318,3 +318,19 @@ def dropout_risk(spark, folder):
 
 def activity_recommendation(spark, folder, k: int = 5):
     return learned.activity_recommendation(models(spark, folder).engagement, k)
+
+
+# ---------------------------------------------------------------- layered build and publishing
+
+def bronze_snapshot(spark, folder):
+    return build.bronze_snapshot(spark, load_sources(spark, folder))
+
+
+def engagement_full_build(spark, folder):
+    return build.full_build(spark, load_sources(spark, folder))
+
+
+def layer_publish(spark, folder, silver_as_tables: bool = False):
+    run = build.Build(spark, load_sources(spark, folder), silver_as_tables=silver_as_tables, resume=False)
+    run.run()
+    return run.layer_report()
