@@ -1,0 +1,534 @@
+"""Reference SQL (DuckDB dialect) for the reports, checks and activity jobs.
+
+Each constant states one job's result directly over the source tables (and the
+model CTEs of `reference_sql`), for tests that compare it with the Spark job.
+"""
+
+from learnscope.plans.reference_sql import (
+    ASSESSMENT_EVENTS_CTE,
+    ASSESSMENT_SIGNALS_CTE,
+    ENGAGEMENT_CTE,
+    MESSAGE_SIGNALS_CTE,
+    SPINE_CTE,
+    VIDEO_EVENTS_CTE,
+    VIDEO_SESSIONS_CTE,
+    VIDEO_SIGNALS_CTE,
+    WINDOWS_CTE,
+    _ts,
+    _with,
+)
+
+ACTIVITY_CTE = f"""
+activity AS (
+  SELECT * FROM (
+    SELECT student_id, {_ts('message_ts')} AS ts, 'message' AS source FROM bq_messages WHERE direction = 'inbound'
+    UNION ALL SELECT student_id, {_ts('event_ts')}, 'video' FROM bq_video_events
+    UNION ALL SELECT student_id, {_ts('event_ts')}, 'assessment' FROM bq_assessment_events
+  ) WHERE student_id IS NOT NULL AND ts IS NOT NULL
+)"""
+
+ROSTER_CTE = """
+roster_counts AS (
+  SELECT student_id, school_id, grade, city, parent_phone, gender, count(*) AS n
+  FROM crm_students WHERE student_id IS NOT NULL
+  GROUP BY student_id, school_id, grade, city, parent_phone, gender
+),
+roster_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY student_id
+                               ORDER BY n DESC, grade DESC NULLS LAST, school_id ASC NULLS LAST, city ASC NULLS LAST,
+                                        parent_phone ASC NULLS LAST, gender ASC NULLS LAST) AS rk,
+         sum(n) OVER (PARTITION BY student_id) AS copies
+  FROM roster_counts
+),
+roster AS (
+  SELECT student_id, school_id, grade, city, parent_phone, gender, CAST(copies AS BIGINT) AS copies
+  FROM roster_ranked WHERE rk = 1
+)"""
+
+_MODELS = (WINDOWS_CTE, VIDEO_EVENTS_CTE, ASSESSMENT_EVENTS_CTE, SPINE_CTE, MESSAGE_SIGNALS_CTE,
+           VIDEO_SESSIONS_CTE, VIDEO_SIGNALS_CTE, ASSESSMENT_SIGNALS_CTE, ENGAGEMENT_CTE)
+
+
+def _secs(a: str, b: str) -> str:
+    return f"CAST(epoch({b}) - epoch({a}) AS BIGINT)"
+
+
+DAILY_ACTIVE_STUDENTS_SQL = _with(ACTIVITY_CTE) + """
+SELECT CAST(ts AS DATE) AS activity_date,
+       count(DISTINCT student_id) AS active_students,
+       count(DISTINCT student_id) FILTER (WHERE source = 'message') AS replying_students,
+       count(DISTINCT student_id) FILTER (WHERE source = 'video') AS watching_students,
+       count(DISTINCT student_id) FILTER (WHERE source = 'assessment') AS assessed_students
+FROM activity GROUP BY 1"""
+
+LONGEST_ACTIVE_STREAK_SQL = _with(ACTIVITY_CTE) + """,
+days AS (SELECT DISTINCT student_id, CAST(ts AS DATE) AS d FROM activity),
+islands AS (
+  SELECT student_id, d, d - CAST(row_number() OVER (PARTITION BY student_id ORDER BY d) AS INTEGER) AS g FROM days
+),
+runs AS (SELECT student_id, g, count(*) AS len, min(d) AS start FROM islands GROUP BY student_id, g),
+best AS (
+  SELECT student_id, len, start, row_number() OVER (PARTITION BY student_id ORDER BY len DESC, start ASC) AS r
+  FROM runs
+)
+SELECT b.student_id, (SELECT count(*) FROM days x WHERE x.student_id = b.student_id) AS active_days,
+       CAST(b.len AS BIGINT) AS longest_streak, b.start AS streak_start,
+       (SELECT max(d) FROM days x WHERE x.student_id = b.student_id) AS last_active_date
+FROM best b WHERE r = 1"""
+
+STUDY_SESSIONS_SQL = _with(ACTIVITY_CTE) + """,
+ev AS (SELECT DISTINCT student_id, source, ts FROM activity),
+flagged AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts >= lag(ts) OVER w + INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS n
+  FROM ev WINDOW w AS (PARTITION BY student_id ORDER BY ts, source)
+),
+numbered AS (
+  SELECT *, sum(n) OVER (PARTITION BY student_id ORDER BY ts, source ROWS UNBOUNDED PRECEDING) AS s FROM flagged
+)
+SELECT student_id, min(ts) AS session_start_ts, max(ts) AS session_end_ts, count(*) AS events,
+       CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_seconds
+FROM numbered GROUP BY student_id, s"""
+
+REMINDER_EFFECT_SQL = _with(*_MODELS) + """,
+prompts AS (
+  SELECT student_id, activity_id, count(*) AS p FROM bq_messages
+  WHERE direction = 'outbound' AND message_type IN ('video_link', 'quiz_start_prompt', 'project_prompt')
+  GROUP BY student_id, activity_id
+),
+g AS (
+  SELECT CASE WHEN p = 1 THEN 'single' ELSE 'repeated' END AS prompt_group, count(*) AS pairs,
+         count(*) FILTER (WHERE e.video_max_progress > 0) AS watched,
+         count(*) FILTER (WHERE e.has_video_completed = 1) AS video_completed,
+         count(*) FILTER (WHERE e.quiz_is_completed = 1) AS quiz_completed,
+         count(*) FILTER (WHERE e.project_is_completed = 1) AS project_submitted
+  FROM prompts p LEFT JOIN engagement e ON e.student_id = p.student_id AND e.activity_id = p.activity_id
+  GROUP BY 1
+)
+SELECT *, watched / pairs AS watched_share, video_completed / pairs AS video_completed_share,
+       quiz_completed / pairs AS quiz_completed_share, project_submitted / pairs AS project_submitted_share
+FROM g"""
+
+COMPLETION_WITHOUT_START_SQL = _with(*_MODELS) + """
+SELECT student_id, activity_id, 'video' AS kind, video_completed_ts AS completed_ts FROM video_signals
+WHERE has_video_completed = 1 AND has_video_started = 0
+UNION ALL
+SELECT student_id, activity_id, 'quiz', quiz_completed_ts FROM assessment_signals
+WHERE quiz_is_completed = 1 AND quiz_is_started = 0
+UNION ALL
+SELECT student_id, activity_id, 'project', project_completed_ts FROM assessment_signals
+WHERE project_is_completed = 1 AND project_is_started = 0"""
+
+INACTIVE_STUDENTS_SQL = _with(ACTIVITY_CTE, ROSTER_CTE) + """
+SELECT r.student_id, r.school_id, r.grade, l.last_active_ts
+FROM roster r
+LEFT JOIN (SELECT student_id, max(ts) AS last_active_ts FROM activity
+           WHERE ts <= TIMESTAMP '2025-05-01 00:00:00' GROUP BY student_id) l ON l.student_id = r.student_id
+WHERE l.last_active_ts IS NULL OR l.last_active_ts < TIMESTAMP '2025-05-01 00:00:00' - INTERVAL 14 DAY"""
+
+UNIFIED_EVENT_LOG_SQL = f"""
+SELECT 'message' AS source, student_id, activity_id, {_ts('message_ts')} AS event_ts, message_type AS kind,
+       direction AS detail, CAST(NULL AS DOUBLE) AS value, message_ts AS raw_time FROM bq_messages
+UNION ALL
+SELECT 'video', student_id, activity_id, {_ts('event_ts')}, event_type, NULL, progress_percent, event_ts
+FROM bq_video_events
+UNION ALL
+SELECT 'assessment', student_id, activity_id, {_ts('event_ts')}, event_type, assessment_type, score, event_ts
+FROM bq_assessment_events"""
+
+WINDOW_LENGTH_STATS_SQL = _with(WINDOWS_CTE) + """
+SELECT activity_id, count(*) AS windows,
+       count(*) FILTER (WHERE window_end_ts = window_start_ts) AS empty_windows,
+       count(*) FILTER (WHERE window_end_ts - window_start_ts > INTERVAL 7 DAY) AS long_windows,
+       avg((epoch(window_end_ts) - epoch(window_start_ts)) / 3600.0) AS mean_hours,
+       max((epoch(window_end_ts) - epoch(window_start_ts)) / 3600.0) AS max_hours
+FROM windows WHERE window_start_ts IS NOT NULL GROUP BY activity_id"""
+
+WEEKLY_RETENTION_COHORTS_SQL = _with(ACTIVITY_CTE) + f""",
+firsts AS (
+  SELECT student_id, date_trunc('week', min({_ts('message_ts')}))::DATE AS cohort_week FROM bq_messages
+  WHERE direction = 'outbound' AND student_id IS NOT NULL AND {_ts('message_ts')} IS NOT NULL
+  GROUP BY student_id
+),
+weeks AS (SELECT DISTINCT student_id, date_trunc('week', ts)::DATE AS w FROM activity),
+active AS (
+  SELECT f.cohort_week, CAST((w.w - f.cohort_week) / 7 AS INTEGER) AS week_offset, count(*) AS active_students
+  FROM weeks w JOIN firsts f ON f.student_id = w.student_id WHERE w.w >= f.cohort_week GROUP BY 1, 2
+),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT a.cohort_week, a.week_offset, s.cohort_size, a.active_students, a.active_students / s.cohort_size AS retention
+FROM active a JOIN sizes s ON s.cohort_week = a.cohort_week"""
+
+TIME_TO_FIRST_VIEW_SQL = _with(WINDOWS_CTE, VIDEO_EVENTS_CTE) + f"""
+SELECT w.student_id, w.activity_id, w.window_start_ts,
+       {_secs('w.window_start_ts', 'v.f')} AS seconds_to_first_event,
+       {_secs('w.window_start_ts', 'v.s')} AS seconds_to_started
+FROM windows w
+JOIN (SELECT student_id, activity_id, min(event_ts) AS f,
+             min(CASE WHEN event_type = 'video_started' THEN event_ts END) AS s
+      FROM video_events GROUP BY student_id, activity_id) v
+  ON v.student_id = w.student_id AND v.activity_id = w.activity_id"""
+
+REPLY_LATENCY_CTE = f"""
+msg_typed AS (
+  SELECT student_id, activity_id, direction, message_type, {_ts('message_ts')} AS ts FROM bq_messages
+  WHERE {_ts('message_ts')} IS NOT NULL
+),
+first_out AS (
+  SELECT student_id, activity_id, min(ts) AS first_outbound_ts FROM msg_typed WHERE direction = 'outbound'
+  GROUP BY student_id, activity_id
+),
+reply_latency AS (
+  SELECT f.student_id, f.activity_id, f.first_outbound_ts, min(i.ts) AS first_reply_ts,
+         {_secs('f.first_outbound_ts', 'min(i.ts)')} AS reply_seconds
+  FROM first_out f
+  LEFT JOIN msg_typed i ON i.direction = 'inbound' AND i.student_id IS NOT DISTINCT FROM f.student_id
+   AND i.activity_id IS NOT DISTINCT FROM f.activity_id AND i.ts >= f.first_outbound_ts
+  GROUP BY f.student_id, f.activity_id, f.first_outbound_ts
+)"""
+
+REPLY_LATENCY_SQL = _with(REPLY_LATENCY_CTE) + "SELECT * FROM reply_latency"
+
+HOURLY_REPLY_RATE_SQL = _with(REPLY_LATENCY_CTE) + """
+SELECT CAST(hour(first_outbound_ts) AS INTEGER) AS hour_of_day, count(*) AS prompted,
+       count(reply_seconds) AS replied, count(reply_seconds) / count(*) AS reply_rate,
+       CAST(quantile_disc(reply_seconds, 0.5) AS BIGINT) AS median_reply_seconds
+FROM reply_latency GROUP BY 1"""
+
+HELP_REQUEST_RATE_SQL = _with(MESSAGE_SIGNALS_CTE) + """
+SELECT activity_id, count(*) FILTER (WHERE is_reached = 1) AS reached,
+       count(*) FILTER (WHERE help_message_count > 0) AS asking,
+       CAST(sum(help_message_count) AS BIGINT) AS help_messages,
+       CASE WHEN count(*) FILTER (WHERE is_reached = 1) > 0
+            THEN count(*) FILTER (WHERE help_message_count > 0) / count(*) FILTER (WHERE is_reached = 1) END
+         AS help_rate
+FROM message_signals GROUP BY activity_id"""
+
+VIDEO_DROPOFF_CURVE_SQL = _with(WINDOWS_CTE, VIDEO_EVENTS_CTE, VIDEO_SESSIONS_CTE, VIDEO_SIGNALS_CTE) + """,
+v AS (SELECT * FROM video_signals WHERE activity_id IS NOT NULL AND video_max_progress >= 0),
+t AS (SELECT CAST(unnest(range(0, 101, 10)) AS INTEGER) AS threshold)
+SELECT a.activity_id, t.threshold,
+       (SELECT count(*) FROM v WHERE v.activity_id = a.activity_id AND v.video_max_progress >= t.threshold)
+         AS students,
+       (SELECT count(*) FROM v WHERE v.activity_id = a.activity_id AND v.video_max_progress >= t.threshold)
+         / (SELECT count(*) FROM v WHERE v.activity_id = a.activity_id) AS share
+FROM (SELECT DISTINCT activity_id FROM v) a, t"""
+
+REWATCH_RATE_SQL = _with(WINDOWS_CTE, VIDEO_EVENTS_CTE, VIDEO_SESSIONS_CTE, VIDEO_SIGNALS_CTE) + """
+SELECT activity_id, count(*) AS pairs, count(*) FILTER (WHERE video_session_count > 1) AS multi_session_pairs,
+       count(*) FILTER (WHERE video_session_count > 1) / count(*) AS rewatch_rate,
+       count(*) FILTER (WHERE best_session_max_progress < video_max_progress) AS best_below_peak_pairs,
+       avg(video_session_count) AS mean_sessions
+FROM video_signals WHERE activity_id IS NOT NULL GROUP BY activity_id"""
+
+ACTIVITY_CATALOG_SQL = f"""
+SELECT activity_id, min({_ts('message_ts')}) AS first_prompt_ts, max({_ts('message_ts')}) AS last_prompt_ts,
+       count(DISTINCT student_id) AS prompted_students, count(*) AS anchor_messages,
+       count(*) FILTER (WHERE message_type = 'video_link') AS video_prompts,
+       count(*) FILTER (WHERE message_type = 'quiz_start_prompt') AS quiz_prompts,
+       count(*) FILTER (WHERE message_type = 'project_prompt') AS project_prompts
+FROM bq_messages
+WHERE direction = 'outbound' AND message_type IN ('video_link', 'quiz_start_prompt', 'project_prompt')
+  AND activity_id IS NOT NULL
+GROUP BY activity_id"""
+
+REPLIES_PER_WINDOW_SQL = _with(WINDOWS_CTE) + f""",
+inbound AS (
+  SELECT student_id, activity_id, message_type, {_ts('message_ts')} AS ts FROM bq_messages
+  WHERE direction = 'inbound'
+)
+SELECT w.student_id, w.activity_id, w.window_start_ts, count(i.ts) AS replies,
+       count(i.ts) FILTER (WHERE i.message_type = 'help') AS help_replies, min(i.ts) AS first_reply_ts,
+       count(i.ts) FILTER (WHERE i.activity_id IS NULL OR i.activity_id <> w.activity_id) AS relabelled_replies
+FROM windows w
+LEFT JOIN inbound i ON i.student_id = w.student_id AND i.ts >= w.window_start_ts AND i.ts < w.window_end_ts
+WHERE w.window_start_ts IS NOT NULL
+GROUP BY w.student_id, w.activity_id, w.window_start_ts"""
+
+_TOTALS = """
+totals AS (
+  SELECT student_id, count(*) AS rows_,
+         count(*) FILTER (WHERE video_max_progress >= 80) AS v80,
+         count(*) FILTER (WHERE quiz_is_completed = 1) AS q,
+         count(*) FILTER (WHERE project_is_completed = 1) AS p
+  FROM engagement GROUP BY student_id
+)"""
+
+COHORT_ENGAGEMENT_BY_GRADE_SQL = _with(*_MODELS, ROSTER_CTE, _TOTALS) + """
+SELECT r.grade, count(*) AS students, count(t.rows_) AS engaged_students,
+       CAST(coalesce(sum(t.v80), 0) AS BIGINT) AS activities_video_80_plus,
+       CAST(coalesce(sum(t.q), 0) AS BIGINT) AS activities_quiz_completed,
+       CAST(coalesce(sum(t.p), 0) AS BIGINT) AS activities_project_submitted
+FROM roster r LEFT JOIN totals t ON t.student_id = r.student_id GROUP BY r.grade"""
+
+
+def _funnel_by(dim: str) -> str:
+    return _with(*_MODELS, ROSTER_CTE) + f"""
+SELECT {dim}, reached AS students_reached, watched AS students_watched_video, quiz AS students_quiz_completed,
+       project AS students_project_submitted,
+       CASE WHEN reached > 0 THEN watched / reached END AS cr_reached_to_video,
+       CASE WHEN reached > 0 THEN quiz / reached END AS cr_reached_to_quiz,
+       CASE WHEN reached > 0 THEN project / reached END AS cr_reached_to_project
+FROM (
+  SELECT r.{dim}, count(*) FILTER (WHERE e.is_reached = 1) AS reached,
+         count(*) FILTER (WHERE e.video_max_progress > 0) AS watched,
+         count(*) FILTER (WHERE e.quiz_is_completed = 1) AS quiz,
+         count(*) FILTER (WHERE e.project_is_completed = 1) AS project
+  FROM engagement e LEFT JOIN roster r ON r.student_id = e.student_id GROUP BY r.{dim}
+)"""
+
+
+FUNNEL_BY_SCHOOL_SQL = _funnel_by("school_id")
+FUNNEL_BY_GRADE_SQL = _funnel_by("grade")
+
+STUDENT_ENGAGEMENT_PROFILE_SQL = _with(*_MODELS) + """
+SELECT student_id, count(*) AS activities,
+       count(*) FILTER (WHERE is_reached = 1) AS activities_reached,
+       count(*) FILTER (WHERE has_any_inbound = 1) AS activities_replied,
+       count(*) FILTER (WHERE video_max_progress > 0) AS activities_watched,
+       count(*) FILTER (WHERE has_video_completed = 1) AS activities_video_completed,
+       count(*) FILTER (WHERE quiz_is_completed = 1) AS activities_quiz_completed,
+       count(*) FILTER (WHERE project_is_completed = 1) AS activities_project_submitted,
+       avg(video_max_progress) AS mean_video_max_progress,
+       max(activity_last_engagement_ts) AS last_engagement_ts
+FROM engagement GROUP BY student_id"""
+
+ACTIVITY_DAILY_FUNNEL_SQL = _with(*_MODELS) + """
+SELECT w.activity_id, CAST(w.window_start_ts AS DATE) AS prompt_date, count(*) AS windows,
+       count(*) FILTER (WHERE e.video_max_progress > 0) AS students_watched_video,
+       count(*) FILTER (WHERE e.has_video_completed = 1) AS students_video_completed,
+       count(*) FILTER (WHERE e.quiz_is_completed = 1) AS students_quiz_completed,
+       count(*) FILTER (WHERE e.project_is_completed = 1) AS students_project_submitted
+FROM windows w LEFT JOIN engagement e ON e.student_id = w.student_id AND e.activity_id = w.activity_id
+WHERE w.window_start_ts IS NOT NULL GROUP BY 1, 2"""
+
+SCHOOL_LEADERBOARD_SQL = _with(*_MODELS, ROSTER_CTE) + """,
+s AS (
+  SELECT r.school_id, count(*) FILTER (WHERE e.is_reached = 1) AS students_reached,
+         count(*) FILTER (WHERE e.quiz_is_completed = 1) AS students_quiz_completed
+  FROM engagement e LEFT JOIN roster r ON r.student_id = e.student_id GROUP BY r.school_id
+)
+SELECT CAST(row_number() OVER (ORDER BY students_quiz_completed / students_reached DESC, school_id) AS INTEGER)
+         AS rank, school_id, students_reached, students_quiz_completed,
+       students_quiz_completed / students_reached AS completion_rate
+FROM s WHERE school_id IS NOT NULL AND students_reached >= 50
+ORDER BY rank LIMIT 20"""
+
+TOP_ACTIVITIES_BY_COMPLETION_SQL = _with(*_MODELS) + """,
+a AS (
+  SELECT activity_id, count(*) FILTER (WHERE is_reached = 1) AS reached,
+         count(*) FILTER (WHERE is_reached = 1 AND has_video_completed = 1) AS video_completed
+  FROM engagement WHERE activity_id IS NOT NULL GROUP BY activity_id
+)
+SELECT CAST(row_number() OVER (ORDER BY video_completed / reached DESC, reached DESC, activity_id) AS INTEGER)
+         AS rank, activity_id, reached, video_completed, video_completed / reached AS completion_rate
+FROM a WHERE reached >= 10 ORDER BY rank LIMIT 20"""
+
+EVENT_VOLUME_OUTLIERS_SQL = """
+WITH c AS (SELECT student_id, count(*) AS rows FROM bq_video_events WHERE student_id IS NOT NULL GROUP BY 1)
+SELECT student_id, rows, rows / (SELECT median(rows) FROM c) AS ratio
+FROM c WHERE rows > 20 * (SELECT median(rows) FROM c)"""
+
+ROSTER_CURRENT_SQL = _with(ROSTER_CTE) + "SELECT * FROM roster"
+
+ROSTER_DUPLICATES_SQL = _with(ROSTER_CTE) + """
+SELECT student_id, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows, count(DISTINCT grade) AS grades,
+       count(*) > 1 AS conflicting
+FROM roster_counts GROUP BY student_id HAVING sum(n) > 1"""
+
+QUIZ_SCORE_SUMMARY_SQL = _with(WINDOWS_CTE, ASSESSMENT_EVENTS_CTE, ASSESSMENT_SIGNALS_CTE) + """,
+r AS (
+  SELECT activity_id, 'quiz' AS assessment_type, quiz_score / quiz_max_score AS ratio FROM assessment_signals
+  WHERE activity_id IS NOT NULL AND quiz_score IS NOT NULL AND quiz_max_score > 0
+  UNION ALL
+  SELECT activity_id, 'project', project_score / project_max_score FROM assessment_signals
+  WHERE activity_id IS NOT NULL AND project_score IS NOT NULL AND project_max_score > 0
+)
+SELECT activity_id, assessment_type, count(*) AS scored_pairs, avg(ratio) AS mean_ratio, min(ratio) AS min_ratio,
+       max(ratio) AS max_ratio, count(*) FILTER (WHERE ratio >= 0.8) / count(*) AS share_at_least_80
+FROM r GROUP BY 1, 2"""
+
+ACCEPTED_VALUES_CHECK_SQL = """
+SELECT 'bq_messages' AS table_name, 'direction' AS column_name, direction AS value, count(*) AS rows
+FROM bq_messages WHERE direction NOT IN ('outbound', 'inbound') GROUP BY 3
+UNION ALL
+SELECT 'bq_messages', 'message_type', message_type, count(*) FROM bq_messages
+WHERE message_type NOT IN ('video_link', 'quiz_start_prompt', 'project_prompt', 'help', 'text') GROUP BY 3
+UNION ALL
+SELECT 'bq_video_events', 'event_type', event_type, count(*) FROM bq_video_events
+WHERE event_type NOT IN ('video_started', 'video_progress', 'video_completed') GROUP BY 3
+UNION ALL
+SELECT 'bq_assessment_events', 'assessment_type', assessment_type, count(*) FROM bq_assessment_events
+WHERE assessment_type NOT IN ('quiz', 'project') GROUP BY 3
+UNION ALL
+SELECT 'bq_assessment_events', 'event_type', event_type, count(*) FROM bq_assessment_events
+WHERE event_type NOT IN ('started', 'completed', 'scored') GROUP BY 3"""
+
+
+def _orphans(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE l.student_id IS NOT NULL AND r.student_id IS NULL) AS orphan_rows,
+       count(DISTINCT CASE WHEN r.student_id IS NULL THEN l.student_id END) AS orphan_students,
+       count(*) FILTER (WHERE l.student_id IS NULL) AS null_student_rows
+FROM {table} l LEFT JOIN (SELECT DISTINCT student_id FROM crm_students) r ON r.student_id = l.student_id"""
+
+
+ORPHAN_STUDENT_EVENTS_SQL = "\nUNION ALL".join(
+    _orphans(t) for t in ("bq_messages", "bq_video_events", "bq_assessment_events"))
+
+RANGE_VIOLATIONS_SQL = """
+SELECT 'progress_out_of_range' AS rule, 'bq_video_events' AS table_name,
+       count(*) FILTER (WHERE progress_percent < 0 OR progress_percent > 100) AS rows FROM bq_video_events
+UNION ALL SELECT 'score_negative', 'bq_assessment_events', count(*) FILTER (WHERE score < 0) FROM bq_assessment_events
+UNION ALL SELECT 'score_above_max', 'bq_assessment_events', count(*) FILTER (WHERE score > max_score)
+FROM bq_assessment_events
+UNION ALL SELECT 'score_on_unscored', 'bq_assessment_events',
+       count(*) FILTER (WHERE score IS NOT NULL AND (event_type IS NULL OR event_type <> 'scored'))
+FROM bq_assessment_events
+UNION ALL SELECT 'scored_without_score', 'bq_assessment_events',
+       count(*) FILTER (WHERE event_type = 'scored' AND score IS NULL) FROM bq_assessment_events"""
+
+
+def _typed(table: str, col: str) -> str:
+    return f"""
+SELECT '{table}' AS source, count(*) AS row_count, count(*) FILTER (WHERE {col} IS NULL) AS null_time,
+       count(*) FILTER (WHERE {col} IS NOT NULL AND {_ts(col)} IS NULL) AS bad_time,
+       min({_ts(col)}) AS min_ts, max({_ts(col)}) AS max_ts
+FROM {table}"""
+
+
+TYPED_SOURCES_SQL = "\nUNION ALL".join(_typed(t, c) for t, c in (
+    ("bq_messages", "message_ts"), ("bq_video_events", "event_ts"), ("bq_assessment_events", "event_ts")))
+
+
+def _fresh(table: str, col: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, max({_ts(col)}) AS latest_ts,
+       (epoch(TIMESTAMP '2025-06-01 00:00:00') - epoch(max({_ts(col)}))) / 3600.0 AS age_hours,
+       max({_ts(col)}) IS NULL
+         OR (epoch(TIMESTAMP '2025-06-01 00:00:00') - epoch(max({_ts(col)}))) / 3600.0 > 24 AS is_stale
+FROM {table}"""
+
+
+SOURCE_FRESHNESS_SQL = "\nUNION ALL".join(_fresh(t, c) for t, c in (
+    ("bq_messages", "message_ts"), ("bq_video_events", "event_ts"), ("bq_assessment_events", "event_ts")))
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT 'bq_messages' AS table_name, reason, count(*) AS rows FROM (
+  SELECT CASE WHEN student_id IS NULL THEN 'null_student' WHEN activity_id IS NULL THEN 'null_activity'
+              WHEN {_ts('message_ts')} IS NULL THEN 'bad_time'
+              WHEN direction IS NULL OR direction NOT IN ('outbound', 'inbound') OR message_type IS NULL
+                OR message_type NOT IN ('video_link', 'quiz_start_prompt', 'project_prompt', 'help', 'text')
+                THEN 'bad_category'
+              ELSE 'clean' END AS reason
+  FROM bq_messages) GROUP BY reason
+UNION ALL
+SELECT 'bq_video_events', reason, count(*) FROM (
+  SELECT CASE WHEN student_id IS NULL THEN 'null_student' WHEN activity_id IS NULL THEN 'null_activity'
+              WHEN {_ts('event_ts')} IS NULL THEN 'bad_time'
+              WHEN event_type IS NULL OR event_type NOT IN ('video_started', 'video_progress', 'video_completed')
+                THEN 'bad_category'
+              WHEN progress_percent < 0 OR progress_percent > 100 THEN 'bad_range'
+              ELSE 'clean' END AS reason
+  FROM bq_video_events) GROUP BY reason
+UNION ALL
+SELECT 'bq_assessment_events', reason, count(*) FROM (
+  SELECT CASE WHEN student_id IS NULL THEN 'null_student' WHEN activity_id IS NULL THEN 'null_activity'
+              WHEN {_ts('event_ts')} IS NULL THEN 'bad_time'
+              WHEN assessment_type IS NULL OR assessment_type NOT IN ('quiz', 'project') OR event_type IS NULL
+                OR event_type NOT IN ('started', 'completed', 'scored') THEN 'bad_category'
+              WHEN score < 0 OR score > max_score OR (score IS NOT NULL AND event_type <> 'scored')
+                OR (event_type = 'scored' AND score IS NULL) THEN 'bad_range'
+              ELSE 'clean' END AS reason
+  FROM bq_assessment_events) GROUP BY reason"""
+
+
+def _dups(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows, max(n) AS max_copies
+FROM (SELECT *, count(*) AS n FROM {table} GROUP BY ALL)"""
+
+
+EXACT_DUPLICATE_REPORT_SQL = "\nUNION ALL".join(_dups(t) for t in (
+    "crm_students", "bq_messages", "bq_video_events", "bq_assessment_events"))
+
+CONFLICTING_ASSESSMENT_SCORES_SQL = f"""
+SELECT student_id, ts AS event_ts, assessment_type, event_type, count(*) AS rows,
+       count(DISTINCT (score, max_score)) AS distinct_scores, min(score) AS min_score, max(score) AS max_score_seen
+FROM (SELECT *, {_ts('event_ts')} AS ts FROM bq_assessment_events)
+WHERE student_id IS NOT NULL AND ts IS NOT NULL
+GROUP BY student_id, ts, assessment_type, event_type
+HAVING count(DISTINCT (score, max_score)) > 1"""
+
+UNATTRIBUTED_VIDEO_EVENTS_SQL = _with(WINDOWS_CTE) + f""",
+v AS (SELECT student_id, {_ts('event_ts')} AS ts FROM bq_video_events),
+firsts AS (SELECT student_id, min(window_start_ts) AS first_start FROM windows WHERE student_id IS NOT NULL
+           GROUP BY student_id),
+tagged AS (
+  SELECT v.student_id,
+         CASE WHEN v.student_id IS NULL THEN 'null_student' WHEN v.ts IS NULL THEN 'bad_time'
+              WHEN f.student_id IS NULL THEN 'no_window' WHEN v.ts < f.first_start THEN 'before_first'
+              ELSE 'after_windows' END AS reason
+  FROM v LEFT JOIN firsts f ON f.student_id = v.student_id
+  WHERE NOT EXISTS (SELECT 1 FROM windows w WHERE w.student_id = v.student_id AND v.ts >= w.window_start_ts
+                    AND v.ts < w.window_end_ts)
+)
+SELECT student_id, reason, count(*) AS rows FROM tagged GROUP BY 1, 2"""
+
+
+def _drift(source: str, table: str) -> str:
+    return f"""
+SELECT '{source}' AS source, e.activity_id AS raw_activity_id,
+       count(w.student_id) AS attributed_rows,
+       count(w.student_id) FILTER (WHERE w.activity_id = e.activity_id) AS same_label_rows,
+       count(w.student_id) - count(w.student_id) FILTER (WHERE w.activity_id = e.activity_id) AS moved_rows,
+       count(*) FILTER (WHERE w.student_id IS NULL) AS dropped_rows
+FROM (SELECT student_id, activity_id, {_ts('event_ts')} AS ts FROM {table}) e
+LEFT JOIN windows w ON w.student_id = e.student_id AND e.ts >= w.window_start_ts AND e.ts < w.window_end_ts
+GROUP BY e.activity_id"""
+
+
+ACTIVITY_LABEL_DRIFT_SQL = _with(WINDOWS_CTE) + _drift("video", "bq_video_events") + "\nUNION ALL" + _drift(
+    "assessment", "bq_assessment_events")
+
+SOURCE_PROFILE_COLUMNS = {
+    "crm_students": ("student_id", "school_id", "grade", "city", "parent_phone", "gender"),
+    "bq_messages": ("student_id", "activity_id", "message_ts", "direction", "message_type", "payload"),
+    "bq_video_events": ("student_id", "activity_id", "event_ts", "event_type", "progress_percent"),
+    "bq_assessment_events": ("student_id", "activity_id", "event_ts", "assessment_type", "event_type", "score",
+                             "max_score"),
+}
+_NUMERIC = {"grade", "progress_percent", "score", "max_score"}
+
+
+def _profile(table: str, col: str) -> str:
+    lo = "NULL" if col in _NUMERIC else f"min(length({col}))"
+    hi = "NULL" if col in _NUMERIC else f"max(length({col}))"
+    return f"""
+SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS rows,
+       count(*) FILTER (WHERE {col} IS NULL) AS nulls, count(DISTINCT {col}) AS distinct_values,
+       CAST({lo} AS INTEGER) AS min_length, CAST({hi} AS INTEGER) AS max_length
+FROM {table}"""
+
+
+SOURCE_PROFILE_SQL = "\nUNION ALL".join(_profile(t, c) for t, cols in SOURCE_PROFILE_COLUMNS.items() for c in cols)
+
+VIDEO_PROGRESS_SQL = f"""
+SELECT student_id, activity_id, count(*) AS events, max(progress_percent) AS max_progress,
+       CAST(max(CASE WHEN event_type = 'video_completed' THEN 1 ELSE 0 END) AS INTEGER) AS has_completed,
+       max({_ts('event_ts')}) AS last_event_ts
+FROM bq_video_events GROUP BY student_id, activity_id"""
+
+BRONZE_SNAPSHOT_SQL = "\nUNION ALL".join(
+    f"\nSELECT 'bronze_{t}' AS table_name, '{t}' AS source_name, count(*) AS row_count FROM {t}"
+    for t in ("crm_students", "bq_messages", "bq_video_events", "bq_assessment_events"))
+
+LANDING_REPORT_SQL = "\nUNION ALL".join(
+    f"\nSELECT '{t}' AS table_name, count(*) AS rows, count(*) AS distinct_source_rows FROM {t}"
+    for t in ("bq_messages", "bq_video_events", "bq_assessment_events"))
+
+CSV_FOLDER_LOAD_SQL = "\nUNION ALL".join(
+    [f"\nSELECT '{t}' AS table_name, count(*) AS rows_loaded, 'ok' AS status FROM {t}"
+     for t in ("crm_students", "bq_messages", "bq_video_events", "bq_assessment_events")]
+    + ["\nSELECT 'repeated_column', CAST(NULL AS BIGINT), 'failed'"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -33,6 +34,8 @@ def duck_frames(con: duckdb.DuckDBPyConnection, frames: dict[str, pd.DataFrame])
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, float):
         if math.isnan(v):
             return None

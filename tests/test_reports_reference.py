@@ -1,0 +1,55 @@
+"""Report, check and activity jobs against their reference SQL on the shipped tables."""
+
+import pytest
+
+from learnscope.plans import jobs, reports_sql as ref
+from tests.helpers import assert_same, data_dir, duck
+
+CASES = {
+    "daily_active_students": ref.DAILY_ACTIVE_STUDENTS_SQL,
+    "longest_active_streak": ref.LONGEST_ACTIVE_STREAK_SQL,
+    "study_sessions": ref.STUDY_SESSIONS_SQL,
+    "reminder_effect": ref.REMINDER_EFFECT_SQL,
+    "completion_without_start": ref.COMPLETION_WITHOUT_START_SQL,
+    "inactive_students": ref.INACTIVE_STUDENTS_SQL,
+    "unified_event_log": ref.UNIFIED_EVENT_LOG_SQL,
+    "window_length_stats": ref.WINDOW_LENGTH_STATS_SQL,
+    "weekly_retention_cohorts": ref.WEEKLY_RETENTION_COHORTS_SQL,
+    "time_to_first_view": ref.TIME_TO_FIRST_VIEW_SQL,
+    "reply_latency": ref.REPLY_LATENCY_SQL,
+    "hourly_reply_rate": ref.HOURLY_REPLY_RATE_SQL,
+    "help_request_rate": ref.HELP_REQUEST_RATE_SQL,
+    "video_dropoff_curve": ref.VIDEO_DROPOFF_CURVE_SQL,
+    "rewatch_rate": ref.REWATCH_RATE_SQL,
+    "activity_catalog": ref.ACTIVITY_CATALOG_SQL,
+    "replies_per_window": ref.REPLIES_PER_WINDOW_SQL,
+    "cohort_engagement_by_grade": ref.COHORT_ENGAGEMENT_BY_GRADE_SQL,
+    "funnel_by_school": ref.FUNNEL_BY_SCHOOL_SQL,
+    "funnel_by_grade": ref.FUNNEL_BY_GRADE_SQL,
+    "student_engagement_profile": ref.STUDENT_ENGAGEMENT_PROFILE_SQL,
+    "activity_daily_funnel": ref.ACTIVITY_DAILY_FUNNEL_SQL,
+    "school_leaderboard": ref.SCHOOL_LEADERBOARD_SQL,
+    "top_activities_by_completion": ref.TOP_ACTIVITIES_BY_COMPLETION_SQL,
+    "event_volume_outliers": ref.EVENT_VOLUME_OUTLIERS_SQL,
+    "roster_current": ref.ROSTER_CURRENT_SQL,
+    "roster_duplicates": ref.ROSTER_DUPLICATES_SQL,
+    "quiz_score_summary": ref.QUIZ_SCORE_SUMMARY_SQL,
+    "accepted_values_check": ref.ACCEPTED_VALUES_CHECK_SQL,
+    "orphan_student_events": ref.ORPHAN_STUDENT_EVENTS_SQL,
+    "range_violations": ref.RANGE_VIOLATIONS_SQL,
+    "typed_sources": ref.TYPED_SOURCES_SQL,
+    "source_freshness": ref.SOURCE_FRESHNESS_SQL,
+    "quarantine_bad_rows": ref.QUARANTINE_BAD_ROWS_SQL,
+    "exact_duplicate_report": ref.EXACT_DUPLICATE_REPORT_SQL,
+    "conflicting_assessment_scores": ref.CONFLICTING_ASSESSMENT_SCORES_SQL,
+    "unattributed_video_events": ref.UNATTRIBUTED_VIDEO_EVENTS_SQL,
+    "activity_label_drift": ref.ACTIVITY_LABEL_DRIFT_SQL,
+    "source_profile": ref.SOURCE_PROFILE_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", list(CASES))
+def test_matches_reference(spark, folder, name):
+    path = data_dir(folder)
+    assert_same(getattr(jobs, name)(spark, path), duck(path), CASES[name])
