@@ -20,19 +20,12 @@ def _col(c: Column | str) -> Column:
 def parse_ts(text: Column | str) -> Column:
     """Text `yyyy-MM-dd HH:mm:ss` to a zoneless timestamp; anything else is NULL.
 
-    Other layouts, free text and impossible dates such as 30 February give NULL
-    instead of an error. The result does not depend on the session time zone.
+    The exact layout is checked first; the cast then rejects impossible dates
+    such as 30 February. Other layouts and free text give NULL instead of an
+    error, and the result does not depend on the session time zone.
     """
     c = _col(text)
-
-    def part(start: int, length: int) -> Column:
-        return F.substring(c, start, length).try_cast("int")
-
-    return F.when(
-        c.rlike(_TIME_LAYOUT),
-        F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2),
-                                 F.substring(c, 18, 2).try_cast("decimal(16,6)")),
-    )
+    return F.when(c.rlike(_TIME_LAYOUT), c.try_cast("timestamp_ntz"))
 
 
 def typed_time(df, column: str, alias: str | None = None) -> Column:

@@ -6,6 +6,13 @@ touches, and each event looks only at the windows of its own bucket, so the cost
 is a handful of comparisons per event instead of events x windows per student.
 A very active student is spread over many buckets, and adaptive execution can
 split any bucket that is still oversized, because the join is an inner equi-join.
+
+Windows spanning more than `max_span` buckets (for example one opened by a
+placeholder 1970 prompt and closed by the next real one) would be listed
+thousands of times, so they take a second path instead: an equi-join on the
+student alone with the range as a residual condition. Such windows are few per
+student, and since an event lies in at most one window, the union of both paths
+is exact.
 """
 
 from __future__ import annotations
@@ -14,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_DAYS = 7
+DEFAULT_MAX_SPAN = 8
 
 
 def time_bucket(ts: Column, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
@@ -21,23 +29,38 @@ def time_bucket(ts: Column, bucket_days: int = DEFAULT_BUCKET_DAYS) -> Column:
     return F.floor(F.unix_date(F.to_date(ts)) / F.lit(bucket_days)).cast("bigint")
 
 
-def bucketed_windows(windows: DataFrame, key: str = "student_id", start: str = "window_start_ts",
-                     end: str = "window_end_ts", bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
-    """Non-empty windows, one row per time bucket they overlap, with column `_bucket`.
+def _span(start: Column, end: Column, bucket_days: int) -> Column:
+    return time_bucket(end, bucket_days) - time_bucket(start, bucket_days) + 1
 
-    Windows with a NULL key, start or end, or with end <= start, can hold no event
-    and are left out.
-    """
-    usable = windows.where(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
-    return usable.withColumn(
+
+def usable_windows(windows: DataFrame, key: str = "student_id", start: str = "window_start_ts",
+                   end: str = "window_end_ts") -> DataFrame:
+    """Windows that can hold an event: non-NULL key and start < end."""
+    return windows.where(F.col(key).isNotNull() & (F.col(start) < F.col(end)))
+
+
+def bucketed_windows(windows: DataFrame, key: str = "student_id", start: str = "window_start_ts",
+                     end: str = "window_end_ts", bucket_days: int = DEFAULT_BUCKET_DAYS,
+                     max_span: int = DEFAULT_MAX_SPAN) -> DataFrame:
+    """Usable windows spanning at most `max_span` buckets, one row per bucket, column `_bucket`."""
+    short = usable_windows(windows, key, start, end).where(
+        _span(F.col(start), F.col(end), bucket_days) <= max_span)
+    return short.withColumn(
         "_bucket",
         F.explode(F.sequence(time_bucket(F.col(start), bucket_days), time_bucket(F.col(end), bucket_days))),
     )
 
 
+def long_windows(windows: DataFrame, key: str = "student_id", start: str = "window_start_ts",
+                 end: str = "window_end_ts", bucket_days: int = DEFAULT_BUCKET_DAYS,
+                 max_span: int = DEFAULT_MAX_SPAN) -> DataFrame:
+    """Usable windows spanning more than `max_span` buckets."""
+    return usable_windows(windows, key, start, end).where(_span(F.col(start), F.col(end), bucket_days) > max_span)
+
+
 def attribute(events: DataFrame, windows: DataFrame, ts: str = "event_ts", key: str = "student_id",
               label: str = "activity_id", how: str = "inner",
-              bucket_days: int = DEFAULT_BUCKET_DAYS) -> DataFrame:
+              bucket_days: int = DEFAULT_BUCKET_DAYS, max_span: int = DEFAULT_MAX_SPAN) -> DataFrame:
     """Attach to each event the window of the same `key` with start <= ts < end.
 
     The event's own `label` column is replaced by the window's. With how='inner'
@@ -46,19 +69,28 @@ def attribute(events: DataFrame, windows: DataFrame, ts: str = "event_ts", key:
     `_attributed` tells them apart. Windows need columns key, label,
     window_start_ts and window_end_ts.
     """
-    win = bucketed_windows(windows.select(key, label, "window_start_ts", "window_end_ts"), key,
-                           bucket_days=bucket_days)
-    win = win.select(
-        F.col(key).alias("_w_key"), F.col(label).alias("_w_label"),
-        F.col("window_start_ts").alias("_w_start"), F.col("window_end_ts").alias("_w_end"), "_bucket",
-    )
+    w = windows.select(F.col(key).alias("_w_key"), F.col(label).alias("_w_label"),
+                       F.col("window_start_ts").alias("_w_start"), F.col("window_end_ts").alias("_w_end"))
+    short = bucketed_windows(w, "_w_key", "_w_start", "_w_end", bucket_days, max_span)
+    long = long_windows(w, "_w_key", "_w_start", "_w_end", bucket_days, max_span)
     ev = events.withColumn("_bucket", time_bucket(F.col(ts), bucket_days))
-    cond = ((ev[key] == win["_w_key"]) & (ev["_bucket"] == win["_bucket"])
-            & (ev[ts] >= win["_w_start"]) & (ev[ts] < win["_w_end"]))
-    joined = ev.join(win, cond, how)
-    cols = [F.col("_w_label").alias(label) if c == label else ev[c] for c in events.columns]
+    in_range = (ev[ts] >= F.col("_w_start")) & (ev[ts] < F.col("_w_end"))
+    by_bucket = ev.join(short, (ev[key] == short["_w_key"]) & (ev["_bucket"] == short["_bucket"]) & in_range)
+    by_student = ev.join(long, (ev[key] == long["_w_key"]) & in_range)
+    win_cols = ["_w_label", "_w_start", "_w_end"]
+    matched = (by_bucket.select(*[ev[c] for c in ev.columns], *win_cols)
+               .unionByName(by_student.select(*[ev[c] for c in ev.columns], *win_cols)))
+    cols = [F.col("_w_label").alias(label) if c == label else F.col(c) for c in events.columns]
     if how == "inner":
-        return joined.select(*cols)
+        return matched.select(*cols)
+    # Left form: an event matches at most one window over both paths, so two
+    # chained left joins keep every event once; the long-window side is small.
+    first = ev.join(short, (ev[key] == short["_w_key"]) & (ev["_bucket"] == short["_bucket"]) & in_range, "left")
+    first = first.select(*[ev[c] for c in ev.columns], *win_cols)
+    lw = long.select(*[F.col(c).alias(f"_l{c}") for c in ("_w_key", "_w_label", "_w_start", "_w_end")])
+    both = first.join(lw, (first[key] == lw["_l_w_key"]) & (first[ts] >= lw["_l_w_start"])
+                      & (first[ts] < lw["_l_w_end"]), "left")
+    merged = both.select(*ev.columns, *[F.coalesce(c, f"_l{c}").alias(c) for c in win_cols])
     extra = [F.col("_w_start").alias("window_start_ts"), F.col("_w_end").alias("window_end_ts"),
-             F.col("_w_key").isNotNull().alias("_attributed")]
-    return joined.select(*cols, *extra)
+             F.col("_w_start").isNotNull().alias("_attributed")]
+    return merged.select(*cols, *extra)
