@@ -532,3 +532,55 @@ CSV_FOLDER_LOAD_SQL = "\nUNION ALL".join(
     [f"\nSELECT '{t}' AS table_name, count(*) AS rows_loaded, 'ok' AS status FROM {t}"
      for t in ("crm_students", "bq_messages", "bq_video_events", "bq_assessment_events")]
     + ["\nSELECT 'repeated_column', CAST(NULL AS BIGINT), 'failed'"])
+
+PAYLOAD_FIELDS_CTE = """
+payload_fields AS (
+  SELECT student_id, activity_id, message_type, direction,
+         coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_valid_json,
+         CASE WHEN json_valid(payload) THEN CASE WHEN json_type(payload) = 'OBJECT' THEN payload END END AS p
+  FROM bq_messages
+)"""
+
+PAYLOAD_FIELDS_SQL = _with(PAYLOAD_FIELDS_CTE) + """
+SELECT student_id, activity_id, message_type, is_valid_json,
+       p ->> '$.url' AS url, p ->> '$.topic' AS topic, p ->> '$.quiz_id' AS quiz_id,
+       p ->> '$.project_id' AS project_id, p ->> '$.subject' AS subject, p ->> '$.text' AS text
+FROM payload_fields"""
+
+ENGAGEMENT_BY_SUBJECT_SQL = _with(*_MODELS, PAYLOAD_FIELDS_CTE) + """,
+named AS (
+  SELECT activity_id, coalesce(p ->> '$.topic', p ->> '$.subject') AS subject FROM payload_fields
+  WHERE direction = 'outbound' AND is_valid_json
+),
+ranked AS (
+  SELECT activity_id, subject, row_number() OVER (PARTITION BY activity_id ORDER BY count(*) DESC, subject) AS r
+  FROM named WHERE subject IS NOT NULL GROUP BY activity_id, subject
+),
+per_activity AS (
+  SELECT activity_id, sum(is_reached) AS r, count(*) FILTER (WHERE video_max_progress > 0) AS w,
+         sum(quiz_is_completed) AS q, sum(project_is_completed) AS p
+  FROM engagement GROUP BY activity_id
+)
+SELECT s.subject, count(*) AS activities, CAST(sum(a.r) AS BIGINT) AS students_reached,
+       CAST(sum(a.w) AS BIGINT) AS students_watched_video, CAST(sum(a.q) AS BIGINT) AS students_quiz_completed,
+       CAST(sum(a.p) AS BIGINT) AS students_project_submitted
+FROM per_activity a LEFT JOIN ranked s ON s.activity_id IS NOT DISTINCT FROM a.activity_id AND s.r = 1
+GROUP BY s.subject"""
+
+LAYER_PUBLISH_SQL = _with(*_MODELS) + """
+SELECT 'bronze' AS layer, 'bronze_crm_students' AS name, 'table' AS kind, (SELECT count(*) FROM crm_students)
+  AS row_count
+UNION ALL SELECT 'bronze', 'bronze_bq_messages', 'table', (SELECT count(*) FROM bq_messages)
+UNION ALL SELECT 'bronze', 'bronze_bq_video_events', 'table', (SELECT count(*) FROM bq_video_events)
+UNION ALL SELECT 'bronze', 'bronze_bq_assessment_events', 'table', (SELECT count(*) FROM bq_assessment_events)
+UNION ALL SELECT 'silver', 'silver_activity_windows', 'view', (SELECT count(*) FROM windows)
+UNION ALL SELECT 'silver', 'silver_video_events', 'view', (SELECT count(*) FROM video_events)
+UNION ALL SELECT 'silver', 'silver_assessment_events', 'view', (SELECT count(*) FROM assessment_events)
+UNION ALL SELECT 'silver', 'silver_activity_spine', 'view', (SELECT count(*) FROM spine)
+UNION ALL SELECT 'silver', 'silver_activity_message_signals', 'view', (SELECT count(*) FROM message_signals)
+UNION ALL SELECT 'silver', 'silver_activity_video_signals', 'view', (SELECT count(*) FROM video_signals)
+UNION ALL SELECT 'silver', 'silver_activity_assessment_signals', 'view', (SELECT count(*) FROM assessment_signals)
+UNION ALL SELECT 'gold', 'gold_activity_engagement', 'table', (SELECT count(*) FROM engagement)
+UNION ALL SELECT 'gold', 'gold_activity_funnel', 'table', (SELECT count(DISTINCT coalesce(activity_id, '')) FROM
+  (SELECT DISTINCT activity_id FROM engagement))
+UNION ALL SELECT 'gold', 'gold_cumulative_engagement', 'table', (SELECT count(*) FROM crm_students WHERE grade = 7)"""

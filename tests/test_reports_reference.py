@@ -53,3 +53,17 @@ CASES = {
 def test_matches_reference(spark, folder, name):
     path = data_dir(folder)
     assert_same(getattr(jobs, name)(spark, path), duck(path), CASES[name])
+
+
+EXTRA = {
+    "payload_fields": ref.PAYLOAD_FIELDS_SQL,
+    "engagement_by_subject": ref.ENGAGEMENT_BY_SUBJECT_SQL,
+    "layer_publish": ref.LAYER_PUBLISH_SQL,
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", list(EXTRA))
+def test_payload_subject_and_publish_match_reference(spark, folder, name):
+    path = data_dir(folder)
+    assert_same(getattr(jobs, name)(spark, path), duck(path), EXTRA[name])
