@@ -72,25 +72,22 @@ def attribute(events: DataFrame, windows: DataFrame, ts: str = "event_ts", key:
     w = windows.select(F.col(key).alias("_w_key"), F.col(label).alias("_w_label"),
                        F.col("window_start_ts").alias("_w_start"), F.col("window_end_ts").alias("_w_end"))
     short = bucketed_windows(w, "_w_key", "_w_start", "_w_end", bucket_days, max_span)
-    long = long_windows(w, "_w_key", "_w_start", "_w_end", bucket_days, max_span)
+    long = long_windows(w, "_w_key", "_w_start", "_w_end", bucket_days, max_span).select(
+        *[F.col(c).alias(f"_l{c}") for c in ("_w_key", "_w_label", "_w_start", "_w_end")])
     ev = events.withColumn("_bucket", time_bucket(F.col(ts), bucket_days))
-    in_range = (ev[ts] >= F.col("_w_start")) & (ev[ts] < F.col("_w_end"))
-    by_bucket = ev.join(short, (ev[key] == short["_w_key"]) & (ev["_bucket"] == short["_bucket"]) & in_range)
-    by_student = ev.join(long, (ev[key] == long["_w_key"]) & in_range)
-    win_cols = ["_w_label", "_w_start", "_w_end"]
-    matched = (by_bucket.select(*[ev[c] for c in ev.columns], *win_cols)
-               .unionByName(by_student.select(*[ev[c] for c in ev.columns], *win_cols)))
-    cols = [F.col("_w_label").alias(label) if c == label else F.col(c) for c in events.columns]
+    # One scan of the events: a left join with the (few) long windows, then a left
+    # join with the bucketed short windows. An event lies in at most one window, so
+    # at most one side matches and the window columns are coalesced.
+    short = short.withColumnRenamed("_bucket", "_s_bucket")
+    with_long = ev.join(long, (F.col(key) == F.col("_l_w_key")) & (F.col(ts) >= F.col("_l_w_start"))
+                        & (F.col(ts) < F.col("_l_w_end")), "left")
+    both = with_long.join(short, (F.col(key) == F.col("_w_key")) & (F.col("_bucket") == F.col("_s_bucket"))
+                          & (F.col(ts) >= F.col("_w_start")) & (F.col(ts) < F.col("_w_end")), "left")
+    win = {c: F.coalesce(F.col(c), F.col(f"_l{c}")) for c in ("_w_label", "_w_start", "_w_end")}
+    cols = [win["_w_label"].alias(label) if c == label else F.col(c) for c in events.columns]
+    attributed = win["_w_start"].isNotNull()
     if how == "inner":
-        return matched.select(*cols)
-    # Left form: an event matches at most one window over both paths, so two
-    # chained left joins keep every event once; the long-window side is small.
-    first = ev.join(short, (ev[key] == short["_w_key"]) & (ev["_bucket"] == short["_bucket"]) & in_range, "left")
-    first = first.select(*[ev[c] for c in ev.columns], *win_cols)
-    lw = long.select(*[F.col(c).alias(f"_l{c}") for c in ("_w_key", "_w_label", "_w_start", "_w_end")])
-    both = first.join(lw, (first[key] == lw["_l_w_key"]) & (first[ts] >= lw["_l_w_start"])
-                      & (first[ts] < lw["_l_w_end"]), "left")
-    merged = both.select(*ev.columns, *[F.coalesce(c, f"_l{c}").alias(c) for c in win_cols])
-    extra = [F.col("_w_start").alias("window_start_ts"), F.col("_w_end").alias("window_end_ts"),
-             F.col("_w_start").isNotNull().alias("_attributed")]
-    return merged.select(*cols, *extra)
+        return both.where(attributed).select(*cols)
+    extra = [win["_w_start"].alias("window_start_ts"), win["_w_end"].alias("window_end_ts"),
+             attributed.alias("_attributed")]
+    return both.select(*cols, *extra)
