@@ -6,5 +6,3 @@ cohort rollups, plus data-quality reports, approximate summaries, models and
 streaming jobs. Every job is a lazy function from DataFrames to a DataFrame, so
 Catalyst plans the whole lineage at once.
 """
-
-__all__ = ["constants"]

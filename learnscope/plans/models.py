@@ -175,20 +175,31 @@ def engagement_strength(engagement: DataFrame) -> DataFrame:
         .alias("strength"))
 
 
+def dense_index(df: DataFrame, column: str, index: str) -> DataFrame:
+    """Distinct values of `column` numbered 0..n-1 as int column `index`.
+
+    Numbering is distributed (zipWithIndex): only per-partition sizes reach the
+    driver, unlike a label indexer that collects every distinct value.
+    """
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    numbered = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
+    return numbered.toDF([column, index]).withColumn(index, F.col(index).cast("int"))
+
+
 def activity_recommendation(engagement: DataFrame, k: int = 5, rank: int = 8, seed: int = 11) -> DataFrame:
     """Top `k` activities per student among those the student has not engaged with.
 
-    ALS learns latent factors from implicit engagement strength. Each student
+    ALS learns latent factors from implicit engagement strength. Students are
+    numbered without collecting their ids; the activity catalogue is small
+    enough for a label indexer. Each student
     is given k plus (the most activities any student has seen) candidates, so
     after removing seen activities at least k unseen ones remain whenever the
     catalogue has them.
     """
     data = engagement_strength(engagement)
-    indexers = Pipeline(stages=[
-        StringIndexer(inputCol="student_id", outputCol="_u"),
-        StringIndexer(inputCol="activity_id", outputCol="_i"),
-    ]).fit(data)
-    indexed = indexers.transform(data)
+    users = dense_index(data, "student_id", "_u")
+    items = StringIndexer(inputCol="activity_id", outputCol="_i").fit(data)
+    indexed = items.transform(data.join(users, "student_id")).withColumn("_i", F.col("_i").cast("int"))
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=rank, seed=seed,
               maxIter=10, regParam=0.1, coldStartStrategy="drop")
     model = als.fit(indexed)
@@ -196,9 +207,8 @@ def activity_recommendation(engagement: DataFrame, k: int = 5, rank: int = 8, se
     recs = model.recommendForAllUsers(k + int(most_seen))
     flat = recs.select("_u", F.posexplode("recommendations").alias("_pos", "_r")).select(
         "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"))
-    users = indexed.select("_u", "student_id").distinct()
-    items = indexed.select("_i", "activity_id").distinct()
+    labels = indexed.select("_i", "activity_id").distinct()
     unseen = flat.join(indexed.select("_u", "_i"), ["_u", "_i"], "left_anti")
     w = Window.partitionBy("_u").orderBy(F.col("score").desc(), F.col("_i").asc())
     top = unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return top.join(users, "_u").join(items, "_i").select("student_id", "activity_id", "rank", "score")
+    return top.join(users, "_u").join(labels, "_i").select("student_id", "activity_id", "rank", "score")
