@@ -334,3 +334,8 @@ def layer_publish(spark, folder, silver_as_tables: bool = False):
     run = build.Build(spark, load_sources(spark, folder), silver_as_tables=silver_as_tables, resume=False)
     run.run()
     return run.layer_report()
+
+
+def assessment_completion_latency(spark, folder):
+    m = models(spark, folder)
+    return reports.assessment_completion_latency(m.windows, m.assessment_events)

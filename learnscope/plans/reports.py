@@ -440,3 +440,24 @@ def event_volume_outliers(video: DataFrame, factor: float = 20.0) -> DataFrame:
 def activity_for(src) -> DataFrame:
     """(student_id, ts) of every activity row of the sources."""
     return activity_rows(src).select("student_id", "ts")
+
+
+def assessment_completion_latency(windows: DataFrame, assessment_events: DataFrame,
+                                  accuracy: int = 10000) -> DataFrame:
+    """Per activity and assessment type: hours from the window's first prompt to the first completion.
+
+    Pairs count once, at their earliest 'completed' event of the type.
+    Quantiles are approximate (rank within n / accuracy), so no group's values
+    are gathered in one task.
+    """
+    done = (assessment_events.where((F.col("event_type") == "completed")
+                                    & F.col("assessment_type").isin(*ASSESSMENT_TYPES))
+            .groupBy(*PAIR, "assessment_type").agg(F.min("event_ts").alias("_done")))
+    hours = (windows.join(done, PAIR, "inner")
+             .select("activity_id", "assessment_type",
+                     (seconds_between("window_start_ts", "_done") / 3600.0).alias("hours")))
+    return hours.groupBy("activity_id", "assessment_type").agg(
+        F.count(F.lit(1)).alias("completed_pairs"),
+        F.percentile_approx("hours", [0.5, 0.9], accuracy).alias("_q"),
+    ).select("activity_id", "assessment_type", "completed_pairs", F.col("_q")[0].alias("median_hours"),
+             F.col("_q")[1].alias("p90_hours"))

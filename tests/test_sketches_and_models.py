@@ -140,3 +140,24 @@ def test_clusters_recommendations_and_risk_shapes(spark, folder):
     assert recs.groupBy("student_id").count().where(F.col("count") > 3).count() == 0
     risk = jobs.dropout_risk(spark, folder)
     assert risk.where((F.col("dropout_risk") < 0) | (F.col("dropout_risk") > 1)).count() == 0
+
+
+def test_assessment_completion_latency_rank_bound(spark, folder):
+    from learnscope.plans.jobs import models
+    from learnscope.functions import seconds_between
+    m = models(spark, folder)
+    done = (m.assessment_events.where(F.col("event_type") == "completed")
+            .groupBy("student_id", "activity_id", "assessment_type").agg(F.min("event_ts").alias("d")))
+    rows = (m.windows.join(done, ["student_id", "activity_id"])
+            .select("activity_id", "assessment_type", (seconds_between("window_start_ts", "d") / 3600.0).alias("h"))
+            .collect())
+    values = defaultdict(list)
+    for r in rows:
+        if r.assessment_type in ("quiz", "project"):
+            values[(r.activity_id, r.assessment_type)].append(r.h)
+    out = jobs.assessment_completion_latency(spark, folder).collect()
+    assert {(r.activity_id, r.assessment_type) for r in out} == set(values)
+    for r in out:
+        v = values[(r.activity_id, r.assessment_type)]
+        assert r.completed_pairs == len(v) and min(v) >= 0
+        assert _rank_ok(v, r.median_hours, 0.5) and _rank_ok(v, r.p90_hours, 0.9)
