@@ -179,9 +179,11 @@ def dense_index(df: DataFrame, column: str, index: str) -> DataFrame:
     """Distinct values of `column` numbered 0..n-1 as int column `index`.
 
     Numbering is distributed (zipWithIndex): only per-partition sizes reach the
-    driver, unlike a label indexer that collects every distinct value.
+    driver, unlike a label indexer that collects every distinct value. Rows are
+    sorted within each partition first, so a task recomputed after an executor
+    loss numbers its rows the same way.
     """
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    values = df.select(column).where(F.col(column).isNotNull()).distinct().sortWithinPartitions(column)
     numbered = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
     return numbered.toDF([column, index]).withColumn(index, F.col(index).cast("int"))
 
