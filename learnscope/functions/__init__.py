@@ -4,10 +4,12 @@ from learnscope.functions.columns import (
     any_flag,
     count_when,
     flag,
+    ntz_literal,
     parse_ts,
     safe_ratio,
     seconds_between,
     typed_time,
 )
 
-__all__ = ["any_flag", "count_when", "flag", "parse_ts", "safe_ratio", "seconds_between", "typed_time"]
+__all__ = ["any_flag", "count_when", "flag", "ntz_literal", "parse_ts", "safe_ratio", "seconds_between",
+           "typed_time"]

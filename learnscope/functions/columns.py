@@ -6,6 +6,8 @@ whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def parse_ts(text: Column | str) -> Column:
     return F.when(c.rlike(_TIME_LAYOUT), c.try_cast("timestamp_ntz"))
 
 
+def ntz_literal(value: datetime) -> Column:
+    """A zoneless timestamp literal, independent of the Python and session time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def typed_time(df, column: str, alias: str | None = None) -> Column:
     """Parsed form of a text time column of `df`, named after it by default."""
     return parse_ts(df[column]).alias(alias or column)

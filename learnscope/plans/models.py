@@ -22,7 +22,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnscope.functions import count_when, safe_ratio
+from learnscope.functions import count_when, ntz_literal, safe_ratio
 
 PAIR = ["student_id", "activity_id"]
 
@@ -124,8 +124,8 @@ def student_clusters(engagement: DataFrame, roster: DataFrame, k: int = 4, seed:
 
 def _history_features(activity: DataFrame, cutoff: datetime, lookback: timedelta) -> DataFrame:
     """Per student, activity features over the `lookback` before `cutoff`."""
-    end = F.lit(cutoff).cast("timestamp_ntz")
-    start = F.lit(cutoff - lookback).cast("timestamp_ntz")
+    end = ntz_literal(cutoff)
+    start = ntz_literal(cutoff - lookback)
     recent = end - F.make_dt_interval(F.lit(7))
     past = activity.where((F.col("ts") < end) & (F.col("ts") >= start))
     return past.groupBy("student_id").agg(
@@ -134,7 +134,7 @@ def _history_features(activity: DataFrame, cutoff: datetime, lookback: timedelta
         count_when(F.col("ts") >= recent).cast("double").alias("events_last_week"),
         count_when(F.col("source") == "message").cast("double").alias("replies"),
         count_when(F.col("source") == "assessment").cast("double").alias("assessment_events"),
-        (F.unix_date(F.to_date(F.lit(cutoff))) - F.unix_date(F.to_date(F.max("ts")))).cast("double")
+        (F.unix_date(F.to_date(ntz_literal(cutoff))) - F.unix_date(F.to_date(F.max("ts")))).cast("double")
         .alias("days_since_last"),
     )
 
@@ -154,8 +154,8 @@ def dropout_risk(activity: DataFrame, train_cutoff: datetime, score_cutoff: date
     """
     def labelled(cutoff: datetime) -> DataFrame:
         feats = _history_features(activity, cutoff, lookback)
-        after = (activity.where((F.col("ts") >= F.lit(cutoff).cast("timestamp_ntz"))
-                                & (F.col("ts") < F.lit(cutoff + horizon).cast("timestamp_ntz")))
+        after = (activity.where((F.col("ts") >= ntz_literal(cutoff))
+                                & (F.col("ts") < ntz_literal(cutoff + horizon)))
                  .select("student_id").distinct().withColumn("_active_after", F.lit(1)))
         return feats.join(after, "student_id", "left").withColumn(
             "label", F.when(F.col("_active_after").isNull(), 1.0).otherwise(0.0)).drop("_active_after")

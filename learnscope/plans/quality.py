@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from learnscope.constants import ACCEPTED_VALUES, LOG_TIME_COLUMNS, SCORED
-from learnscope.functions import count_when, parse_ts, seconds_between
+from learnscope.functions import count_when, ntz_literal, parse_ts, seconds_between
 from learnscope.operators.attribution import attribute
 
 
@@ -132,7 +132,7 @@ def range_violations(video: DataFrame, assessments: DataFrame) -> DataFrame:
 
 def source_freshness(logs: dict[str, DataFrame], as_of: datetime, max_age_hours: float = 24.0) -> DataFrame:
     """Latest parsed time per log, its age in hours at `as_of`, and a stale flag."""
-    check = F.lit(as_of).cast("timestamp_ntz")
+    check = ntz_literal(as_of)
     parts = []
     for name, df in logs.items():
         latest = df.agg(F.max(parse_ts(LOG_TIME_COLUMNS[name])).alias("latest_ts"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.constants import ANCHOR_TYPES, ASSESSMENT_TYPES, INBOUND, OUTBOUND, WINDOW_TAIL
-from learnscope.functions import count_when, parse_ts, safe_ratio, seconds_between
+from learnscope.functions import count_when, ntz_literal, parse_ts, safe_ratio, seconds_between
 from learnscope.operators.attribution import attribute
 from learnscope.plans import silver
 from learnscope.plans.activity import activity_rows, week_start
@@ -73,7 +73,7 @@ def inactive_students(roster: DataFrame, activity: DataFrame, as_of: datetime,
 
     `activity` holds (student_id, ts) rows; activity after `as_of` is ignored.
     """
-    cutoff = F.lit(as_of).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     last = (activity.where(F.col("ts") <= cutoff).groupBy("student_id")
             .agg(F.max("ts").alias("last_active_ts")))
     since = cutoff - F.make_dt_interval(F.lit(idle.days), F.lit(0), F.lit(0), F.lit(idle.seconds))

@@ -91,3 +91,17 @@ def test_times_parse_only_in_the_exact_layout(spark):
             ("1970-01-01 00:00:00",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(parse_ts("s")).collect()]
     assert got == [None, datetime(2025, 1, 6, 0, 13, 47), None, None, None, None, None, None, datetime(1970, 1, 1)]
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from learnscope.plans import jobs
+    from tests.helpers import data_dir, spark_rows
+    folder = data_dir("sf0.001")
+    before = spark_rows(jobs.inactive_students(spark, folder)), spark_rows(jobs.source_freshness(spark, folder))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = spark_rows(jobs.inactive_students(spark, folder)), spark_rows(jobs.source_freshness(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
