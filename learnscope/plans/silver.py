@@ -91,7 +91,7 @@ def attributed_video_events(video: DataFrame, windows: DataFrame) -> DataFrame:
     map-side before any shuffle.
     """
     ev = typed_video(video).select("student_id", "activity_id", "event_ts", "event_type", "progress_percent")
-    att = attribute(ev.where(F.col("student_id").isNotNull() & F.col("event_ts").isNotNull()), windows)
+    att = attribute(ev.where(F.col("student_id").isNotNull()), windows)
     return (att.groupBy("student_id", "activity_id", "event_ts", "event_type",
                         F.coalesce(F.col("progress_percent"), F.lit(-1.0)).alias("_progress_key"))
                .agg(F.max("progress_percent").alias("progress_percent"))
@@ -106,7 +106,7 @@ def attributed_assessment_events(assessments: DataFrame, windows: DataFrame) ->
     """
     ev = typed_assessments(assessments).select("student_id", "activity_id", "event_ts", "assessment_type",
                                                "event_type", "score", "max_score")
-    att = attribute(ev.where(F.col("student_id").isNotNull() & F.col("event_ts").isNotNull()), windows)
+    att = attribute(ev.where(F.col("student_id").isNotNull()), windows)
     return (att.groupBy("student_id", "activity_id", "event_ts", "assessment_type", "event_type")
                .agg(F.max(F.struct("score", "max_score")).alias("_best"))
                .select("student_id", "activity_id", "event_ts", "assessment_type", "event_type",
