@@ -129,3 +129,33 @@ def test_streams_match_batch_models(spark):
         streams.land_stream(spark, path, name, landing[name], f"{root}/lc/{name}")
     report = {r.table_name: (r.rows, r.distinct_source_rows) for r in streams.landing_report(spark, landing).collect()}
     assert report["bq_video_events"] == (src.video.count(), src.video.count())
+
+
+def test_late_prompt_reattributes_earlier_events(spark):
+    from learnscope.plans import silver
+    from learnscope.plans.incremental import video_signals_of
+    from learnscope.sources.schemas import SOURCE_SCHEMAS
+    # Made-up rows: S1 is prompted for A1; a prompt for A2 that falls between the video
+    # events arrives only in the second batch and must take the later events over.
+    first_msgs = spark.createDataFrame([("S1", "A1", "2025-03-01 09:00:00", "outbound", "video_link", None)],
+                                       SOURCE_SCHEMAS["bq_messages"])
+    late_msgs = spark.createDataFrame([("S1", "A2", "2025-03-01 12:00:00", "outbound", "video_link", None)],
+                                      SOURCE_SCHEMAS["bq_messages"])
+    video = spark.createDataFrame([
+        ("S1", "A1", "2025-03-01 09:05:00", "video_started", 0.0),
+        ("S1", "A1", "2025-03-01 09:10:00", "video_progress", 60.0),
+        ("S1", "A1", "2025-03-01 12:05:00", "video_progress", 10.0),
+        ("S1", "A1", "2025-03-01 12:10:00", "video_completed", 95.0),
+    ], SOURCE_SCHEMAS["bq_video_events"])
+    empty_assess = spark.createDataFrame([], SOURCE_SCHEMAS["bq_assessment_events"])
+    empty_video = spark.createDataFrame([], SOURCE_SCHEMAS["bq_video_events"])
+    store = BucketedStore(spark, fresh_dir() + "/store", buckets=4, outputs={"video_signals": video_signals_of})
+    store.merge({"bq_messages": first_msgs, "bq_video_events": video, "bq_assessment_events": empty_assess}, 0)
+    before = {r.activity_id: r.video_session_count for r in store.read("video_signals").collect()}
+    assert before == {"A1": 2}
+    store.merge({"bq_messages": late_msgs, "bq_video_events": empty_video, "bq_assessment_events": empty_assess}, 1)
+    after = {r.activity_id: (r.video_session_count, r.video_max_progress) for r in store.read("video_signals").collect()}
+    assert after == {"A1": (1, 60.0), "A2": (1, 95.0)}
+    all_msgs = first_msgs.unionByName(late_msgs)
+    expected = silver.video_signals(silver.attributed_video_events(video, silver.activity_windows(all_msgs)))
+    assert spark_rows(store.read("video_signals").select(*expected.columns)) == spark_rows(expected)
