@@ -159,3 +159,20 @@ def test_late_prompt_reattributes_earlier_events(spark):
     all_msgs = first_msgs.unionByName(late_msgs)
     expected = silver.video_signals(silver.attributed_video_events(video, silver.activity_windows(all_msgs)))
     assert spark_rows(store.read("video_signals").select(*expected.columns)) == spark_rows(expected)
+
+
+def test_typed_copies_and_quarantine_tables_are_written(spark):
+    from learnscope.plans import jobs
+    folder = data_dir("odd")
+    src = load_sources(spark, folder)
+    jobs.typed_sources(spark, folder).collect()
+    assert dict(spark.table("typed_bq_video_events").dtypes)["event_ts"] == "timestamp_ntz"
+    assert spark.table("typed_bq_messages").count() == src.messages.count()
+    counts = {(r.table_name, r.reason): r.rows for r in jobs.quarantine_bad_rows(spark, folder).collect()}
+    for name, df in (("bq_messages", src.messages), ("bq_video_events", src.video),
+                     ("bq_assessment_events", src.assessments)):
+        clean = spark.table(f"clean_{name}").count()
+        bad = spark.table(f"quarantine_{name}")
+        assert clean == counts[(name, "clean")]
+        assert clean + bad.count() == df.count()
+        assert bad.where(F.col("reason") == "clean").count() == 0
