@@ -228,19 +228,35 @@ def first_prompt_type(messages: DataFrame) -> DataFrame:
         F.col("_f.message_type").alias("first_prompt_type"))
 
 
-def hourly_reply_rate(latency: DataFrame) -> DataFrame:
-    """Share of prompted pairs that replied, by hour of their first outbound message.
+def lower_median(df: DataFrame, group: str, value: str, alias: str) -> DataFrame:
+    """Exact lower median of `value` per `group` (the lower middle value for an even count).
 
-    The median is exact (lower middle value); its buffer holds distinct whole
-    second delays, a domain bounded by the calendar rather than by data size.
+    Values are first counted per (group, value), so repeats collapse map-side;
+    a running count over each group's distinct values then finds the middle
+    rank. The window sorts distinct values with spilling, so no group's values
+    must fit in one task's memory.
     """
-    return latency.groupBy(F.hour("first_outbound_ts").alias("hour_of_day")).agg(
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    running = F.sum("_n").over(Window.partitionBy(group).orderBy(value)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.sum("_n").over(Window.partitionBy(group))
+    ranked = counts.withColumn("_cum", running).withColumn("_target", F.ceil(total / 2))
+    return (ranked.where((F.col("_cum") >= F.col("_target")) & (F.col("_cum") - F.col("_n") < F.col("_target")))
+            .select(group, F.col(value).alias(alias)))
+
+
+def hourly_reply_rate(latency: DataFrame) -> DataFrame:
+    """Share of prompted pairs that replied, by hour of their first outbound message, with the median delay."""
+    by_hour = latency.withColumn("hour_of_day", F.hour("first_outbound_ts"))
+    rates = by_hour.groupBy("hour_of_day").agg(
         F.count(F.lit(1)).alias("prompted"),
         F.count("reply_seconds").alias("replied"),
         safe_ratio(F.count("reply_seconds"), F.count(F.lit(1))).alias("reply_rate"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY reply_seconds)").cast("bigint")
-        .alias("median_reply_seconds"),
     )
+    median = lower_median(by_hour, "hour_of_day", "reply_seconds", "median_reply_seconds")
+    return rates.join(median, "hour_of_day", "left").select(
+        "hour_of_day", "prompted", "replied", "reply_rate",
+        F.col("median_reply_seconds").cast("bigint").alias("median_reply_seconds"))
 
 
 def help_request_rate(msg_signals: DataFrame) -> DataFrame:

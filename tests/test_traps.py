@@ -105,3 +105,12 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_lower_median_takes_the_lower_middle(spark):
+    from learnscope.plans.reports import lower_median
+    rows = [("even", 4), ("even", 1), ("even", 3), ("even", 2), ("odd", 5), ("odd", 5), ("odd", 9),
+            ("repeats", 7), ("repeats", 7), ("repeats", 7), ("repeats", 1), ("nulls", None)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: r.m for r in lower_median(df, "g", "v", "m").collect()}
+    assert got == {"even": 2, "odd": 5, "repeats": 7}
