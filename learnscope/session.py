@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing and skew
@@ -29,9 +32,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in `spark.checkpoint.dir`.
 
     Jobs that cut lineage or keep state write there, so their files survive the
-    loss of any executor. Raises when the session names no such folder.
+    loss of any executor. A session that runs in one process shares its temporary
+    folder with itself and gets one of its own; any other must name a folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="learnscope-"))
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     return path.rstrip("/")
