@@ -208,6 +208,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                            shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
+    """The document with the smallest id of each group; of rows that share an id one stays, and rows without one all stay."""
+    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
+    first = store(found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), "first-of-group")
+    return (docs.where(F.col(id_col).isNotNull()).join(first, id_col, "left_semi").dropDuplicates([id_col])
+            .unionByName(docs.where(F.col(id_col).isNull())))
+
+
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents, by 3-word shingles and up to 3 differing bits."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))

@@ -119,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col: str =
             terms = [x.astype("<i4").tobytes() for x in np.split(buckets, cuts)]
             yield pa.record_batch([batch.column("id"), batch.column("label"), pa.array(terms, pa.binary())], names=["id", "label", "terms"])
 
-    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
+    found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
              .select(F.col("id").cast("bigint"), "label", "text").mapInArrow(run, "id bigint, label int, terms binary")
              .toArrow().sort_by([("id", "ascending"), ("terms", "ascending")]))
     terms = [np.frombuffer(x, "<i4").astype(np.int64) for x in found.column("terms").to_pylist()]
@@ -148,6 +148,11 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(True))
 
 
+def without_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose score lies below `most`."""
+    return scored(docs, train(docs, labels), score_col="_score").where(F.col("_score") < most).drop("_score")
+
+
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """`docs` with score and held_out, by a model of the labels outside the held-out fifth."""
     model = train(docs, labels.where(~held_out("doc_id", 5, 0)))
