@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from learnscope.session import checkpoint_dir
 
@@ -23,3 +24,8 @@ def store(df: DataFrame, label: str) -> DataFrame:
     path = new_folder(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Stored rows marked to be sent to every task if there are at most `most_rows`; Spark picks the join otherwise."""
+    return F.broadcast(df) if df.count() <= most_rows else df
