@@ -94,7 +94,7 @@ def _counted_pairs(texts: DataFrame, bits: int, flush: int = 3_000_000) -> DataF
     return texts.mapInArrow(run, "shard bigint, before binary, tokens binary, counts binary")
 
 
-def _shard_files(pairs: DataFrame, path: str) -> list[str]:
+def _shard_files(pairs: DataFrame, bits: int, path: str) -> list[str]:
     """One file per shard: numbers of pairs and of packed bytes, sorted keys, counts, then the packed facts on words."""
     def blob(parts: list[tuple[bytes, bytes, bytes]]) -> bytes:
         before, tokens, counts = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*parts), ("<u8", "<u8", "<u4")))
@@ -116,7 +116,7 @@ def _shard_files(pairs: DataFrame, path: str) -> list[str]:
         if parts:
             yield pa.record_batch([pa.array([blob(parts)], pa.binary())], names=["data"])
 
-    return _write_blobs(pairs.repartitionByRange("shard").sortWithinPartitions("shard").mapInArrow(run, "data binary"), path)
+    return _write_blobs(pairs.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(run, "data binary"), path)
 
 
 def _local(path: str) -> str:
@@ -233,7 +233,8 @@ def train(texts: DataFrame, text_col: str = "text", shard_bytes: int = 24 << 20)
     spark, path = texts.sparkSession, new_folder(texts.sparkSession, "language-model")
     texts = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
-    pair_files = _shard_files(_counted_pairs(texts, (size // shard_bytes).bit_length()), f"{path}/pairs")
+    bits = (size // shard_bytes).bit_length()
+    pair_files = _shard_files(_counted_pairs(texts, bits), bits, f"{path}/pairs")
     _spread(spark, pair_files)
     facts = store(_word_facts(spark, pair_files), "word-facts")
     before = F.when(F.col("before") > 4, 5).otherwise(F.col("before"))
