@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exact text layout of a time: yyyy-MM-dd HH:mm:ss with a valid clock reading.
-_TIME_LAYOUT = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+_TIME_LAYOUT = r"^\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def _col(c: Column | str) -> Column:

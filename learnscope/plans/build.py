@@ -1,22 +1,23 @@
 """The layered build: bronze copies, silver models, gold tables, with resumable runs.
 
-Every run fully replaces what it writes, so reruns never append. A build can
-resume after a stop: each table written records its build id in a manifest,
-and a resumed run with the same id skips tables already finished. Silver views
-are session objects and are always recreated.
+Every run fully replaces what it writes, so reruns never append. Each table carries the
+id of the run that wrote it. A build that stopped can be resumed: a new run over the same
+input takes the id of the last one and writes only the tables that do not carry it. If
+another build wrote in between, its tables carry another id and are written anew.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from learnscope.constants import SOURCE_TABLES
 from learnscope.plans import gold, silver
-from learnscope.sources.catalog import ensure_databases, publish, replace_table
+from learnscope.sources.catalog import STORED, ensure_databases, publish_view, replace_table, table_property
+from learnscope.sources.files import file_states
 from learnscope.sources.tables import Sources
 
 SILVER_MODELS = (
@@ -24,65 +25,63 @@ SILVER_MODELS = (
     "silver_activity_message_signals", "silver_activity_video_signals", "silver_activity_assessment_signals",
 )
 GOLD_MODELS = ("gold_activity_engagement", "gold_activity_funnel", "gold_cumulative_engagement")
-MANIFEST = "build_manifest"
+RUN = "learnscope.run"
 
 
 def bronze_name(source: str) -> str:
     return f"bronze_{source}"
 
 
-def build_id_of(src: Sources) -> str:
-    """A fingerprint of the input files, used to tell one build's leftovers from another's."""
-    files = sorted(f for df in src.as_dict().values() for f in df.inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+def input_id(src: Sources) -> str:
+    """A fingerprint of the input files by path, size and time of change."""
+    files = [f for df in src.as_dict().values() for f in df.inputFiles()]
+    return hashlib.sha256("\n".join(file_states(src.students.sparkSession, files)).encode()).hexdigest()[:16]
 
 
 class Build:
     """One run of the layered build into databases `bronze`, `silver` and `gold`."""
 
-    def __init__(self, spark: SparkSession, src: Sources, build_id: str | None = None,
-                 silver_as_tables: bool = False, resume: bool = True,
+    def __init__(self, spark: SparkSession, src: Sources, silver_as_tables: bool = False, resume: bool = True,
                  after_model: Callable[[str], None] | None = None):
         self.spark = spark
         self.src = src
-        self.build_id = build_id or build_id_of(src)
         self.silver_as_tables = silver_as_tables
         self.after_model = after_model
         ensure_databases(spark, "bronze", "silver", "gold")
-        self.done = self._finished() if resume else set()
+        source = input_id(src)
+        last = table_property(spark, f"bronze.{bronze_name(SOURCE_TABLES[0])}", RUN) if resume else None  # every run begins with this table
+        self.run_id = last if last and last.startswith(source) else f"{source}-{uuid.uuid4().hex}"
         self.published: list[tuple[str, str, str]] = []
 
-    def _finished(self) -> set[str]:
-        if not self.spark.catalog.tableExists(f"gold.{MANIFEST}"):
-            return set()
-        rows = (self.spark.table(f"gold.{MANIFEST}").where(F.col("build_id") == self.build_id)
-                .select("name").distinct().collect())
-        return {r[0] for r in rows}
-
-    def _record(self, name: str) -> None:
-        row = self.spark.createDataFrame([(self.build_id, name)], "build_id string, name string")
-        row.write.mode("append").saveAsTable(f"gold.{MANIFEST}")
+    def _stored(self, qualified: str, make: Callable[[], DataFrame]) -> DataFrame:
+        if table_property(self.spark, qualified, RUN) != self.run_id:
+            replace_table(make(), qualified, {RUN: self.run_id})
+        return self.spark.table(qualified)
 
     def table(self, layer: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
-        """Write `layer.name` unless this build already finished it; return the stored table."""
-        qualified = f"{layer}.{name}"
-        if name not in self.done or not self.spark.catalog.tableExists(qualified):
-            replace_table(make(), qualified)
-            self._record(name)
-            self.done.add(name)
+        """Write `layer.name` unless this run already finished it; return the stored table."""
+        stored = self._stored(f"{layer}.{name}", make)
         self.published.append((layer, name, "table"))
         if self.after_model:
             self.after_model(name)
-        return self.spark.table(qualified)
+        return stored
 
     def silver(self, name: str, df: DataFrame) -> DataFrame:
         if self.silver_as_tables:
+            if self._is_view(name):
+                self.spark.sql(f"DROP VIEW silver.`{name}`")
             return self.table("silver", name, lambda: df)
-        publish(df, "silver", name, as_view=True)
+        stored = self._stored(f"silver.{STORED}{name}", lambda: df)
+        if self.spark.catalog.tableExists(f"silver.{name}") and not self._is_view(name):
+            self.spark.sql(f"DROP TABLE silver.`{name}`")
+        publish_view(self.spark, "silver", name)
         self.published.append(("silver", name, "view"))
         if self.after_model:
             self.after_model(name)
-        return self.spark.table(name)
+        return stored
+
+    def _is_view(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"silver.{name}") and self.spark.catalog.getTable(f"silver.{name}").tableType == "VIEW"
 
     def run(self) -> DataFrame:
         """Bronze, then the seven silver models, then the three gold tables."""
@@ -108,8 +107,7 @@ class Build:
         """One row per published object: layer, name, kind and row count."""
         rows = []
         for layer, name, kind in self.published:
-            qualified = name if kind == "view" else f"{layer}.{name}"
-            rows.append((layer, name, kind, self.spark.table(qualified).count()))
+            rows.append((layer, name, kind, self.spark.table(f"{layer}.{name}").count()))
         return self.spark.createDataFrame(rows, "layer string, name string, kind string, row_count bigint")
 
 
@@ -123,13 +121,11 @@ def bronze_snapshot(spark: SparkSession, src: Sources) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, source_name string, row_count bigint")
 
 
-def full_build(spark: SparkSession, src: Sources, silver_as_tables: bool = False,
-               build_id: str | None = None) -> DataFrame:
+def full_build(spark: SparkSession, src: Sources, silver_as_tables: bool = False) -> DataFrame:
     """Rebuild every layer from scratch and return the stored gold engagement table."""
-    return Build(spark, src, build_id, silver_as_tables, resume=False).run()
+    return Build(spark, src, silver_as_tables, resume=False).run()
 
 
-def resume_build(spark: SparkSession, src: Sources, silver_as_tables: bool = False,
-                 build_id: str | None = None) -> DataFrame:
-    """Finish a build that stopped part way; tables the same build already wrote are kept."""
-    return Build(spark, src, build_id, silver_as_tables, resume=True).run()
+def resume_build(spark: SparkSession, src: Sources, silver_as_tables: bool = False) -> DataFrame:
+    """Finish a build that stopped part way; tables the same run already wrote are kept."""
+    return Build(spark, src, silver_as_tables, resume=True).run()

@@ -16,6 +16,7 @@ from learnscope.constants import LOG_TIME_COLUMNS
 from learnscope.operators import sketches
 from learnscope.plans import activity, build, gold, quality, reports, roster, silver
 from learnscope.plans import models as learned
+from learnscope.sources.catalog import replace_table
 from learnscope.sources.tables import Sources, load_sources
 
 # Default check times for the time-relative reports: the logs cover January to
@@ -183,7 +184,7 @@ def roster_duplicates(spark, folder):
 
 def _table_writer(spark: SparkSession, prefix: str):
     def write(name: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").saveAsTable(f"{prefix}{name}")
+        replace_table(df, f"{prefix}{name}")
     return write
 
 
@@ -217,8 +218,8 @@ def source_freshness(spark, folder, as_of: datetime = FRESHNESS_AS_OF, max_age_h
 
 def quarantine_bad_rows(spark, folder):
     def write(name, clean, bad):
-        clean.write.mode("overwrite").saveAsTable(f"clean_{name}")
-        bad.write.mode("overwrite").saveAsTable(f"quarantine_{name}")
+        replace_table(clean, f"clean_{name}")
+        replace_table(bad, f"quarantine_{name}")
     return quality.quarantine_bad_rows(models(spark, folder).logs(), write)
 
 
@@ -248,14 +249,14 @@ def approx_distinct_students_per_activity(spark, folder):
             .unionByName(src.video.select("activity_id", "student_id"))
             .unionByName(src.assessments.select("activity_id", "student_id"))
             .where(F.col("activity_id").isNotNull()))
-    return (sketches.approx_distinct(rows, ["activity_id"], "student_id", rsd=0.01, exact_below=1000)
+    return (sketches.approx_distinct(rows, ["activity_id"], "student_id")
             .withColumnRenamed("estimate", "students_estimate"))
 
 
 def approx_daily_active(spark, folder):
     rows = activity.activity_rows(load_sources(spark, folder)).select(
         F.to_date("ts").alias("activity_date"), "student_id")
-    return (sketches.approx_distinct(rows, ["activity_date"], "student_id", rsd=0.005, exact_below=2000)
+    return (sketches.approx_distinct(rows, ["activity_date"], "student_id")
             .withColumnRenamed("estimate", "active_students"))
 
 
@@ -278,14 +279,25 @@ def approx_reply_latency_percentiles(spark, folder):
 
 
 def heavy_hitter_students(spark, folder):
-    return sketches.heavy_hitters(load_sources(spark, folder).video, "student_id", support=0.005, error=0.00125)
+    return sketches.heavy_hitters(load_sources(spark, folder).video, "student_id", support=0.005)
 
 
 SAMPLE_SEED = 20250106
 
 
 def stratified_event_sample(spark, folder, seed: int = SAMPLE_SEED, k: int = 50):
-    return sketches.stratified_sample(load_sources(spark, folder).video, "activity_id", k, seed)
+    video = load_sources(spark, folder).video
+    placed = video.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return sketches.stratified_sample(placed, "activity_id", k, seed, ["_file", "_row"])
+
+
+def reply_sentiment_mix(spark, folder):
+    return reports.reply_sentiment_mix(load_sources(spark, folder).messages)
+
+
+def school_weekly_engagement_trend(spark, folder):
+    m = models(spark, folder)
+    return reports.school_weekly_engagement_trend(m.engagement, m.roster)
 
 
 # ---------------------------------------------------------------- households
@@ -307,13 +319,9 @@ def student_clusters(spark, folder, k: int = 4):
     return learned.student_clusters(m.engagement, m.roster, k)
 
 
-DROPOUT_TRAIN_CUTOFF = datetime(2025, 3, 17)
-DROPOUT_SCORE_CUTOFF = datetime(2025, 4, 14)
-
-
 def dropout_risk(spark, folder):
     src = load_sources(spark, folder)
-    return learned.dropout_risk(activity.activity_rows(src), DROPOUT_TRAIN_CUTOFF, DROPOUT_SCORE_CUTOFF)
+    return learned.dropout_risk(activity.activity_rows(src), roster.roster_current(src.students))
 
 
 def activity_recommendation(spark, folder, k: int = 5):

@@ -12,17 +12,19 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.functions import count_when, ntz_literal, safe_ratio
+from learnscope.sources.shared import store
 
 PAIR = ["student_id", "activity_id"]
 
@@ -122,48 +124,48 @@ def student_clusters(engagement: DataFrame, roster: DataFrame, k: int = 4, seed:
             .select("student_id", "grade", F.col("cluster").cast("int").alias("cluster"), *PROFILE_FEATURES))
 
 
-def _history_features(activity: DataFrame, cutoff: datetime, lookback: timedelta) -> DataFrame:
-    """Per student, activity features over the `lookback` before `cutoff`."""
+def _history_features(activity: DataFrame, roster: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per student, features of all activity before `cutoff`, and the roster's grade (-1 if it has none)."""
     end = ntz_literal(cutoff)
-    start = ntz_literal(cutoff - lookback)
-    recent = end - F.make_dt_interval(F.lit(7))
-    past = activity.where((F.col("ts") < end) & (F.col("ts") >= start))
-    return past.groupBy("student_id").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_distinct(F.to_date("ts")).cast("double").alias("active_days"),
-        count_when(F.col("ts") >= recent).cast("double").alias("events_last_week"),
-        count_when(F.col("source") == "message").cast("double").alias("replies"),
-        count_when(F.col("source") == "assessment").cast("double").alias("assessment_events"),
-        (F.unix_date(F.to_date(ntz_literal(cutoff))) - F.unix_date(F.to_date(F.max("ts")))).cast("double")
-        .alias("days_since_last"),
+    past = activity.where(F.col("ts") < end)
+
+    def events_within(days: int) -> Column:
+        return F.log1p(count_when(F.col("ts") >= end - F.make_dt_interval(F.lit(days))))
+
+    features = past.groupBy("student_id").agg(
+        F.log1p(F.count(F.lit(1))).alias("events"),
+        F.log1p(F.count_distinct(F.to_date("ts"))).alias("active_days"),
+        events_within(7).alias("events_last_week"),
+        events_within(28).alias("events_last_month"),
+        F.log1p(count_when(F.col("source") == "message")).alias("replies"),
+        F.log1p(count_when(F.col("source") == "assessment")).alias("assessment_events"),
+        F.log1p(F.greatest(F.lit(0), F.date_diff(end, F.max("ts")))).alias("days_since_last"),
     )
+    return features.join(roster.select("student_id", "grade"), "student_id", "left").withColumn(
+        "grade", F.coalesce(F.col("grade").cast("double"), F.lit(-1.0)))
 
 
-RISK_FEATURES = ["events", "active_days", "events_last_week", "replies", "assessment_events", "days_since_last"]
+RISK_FEATURES = ["events", "active_days", "events_last_week", "events_last_month", "replies", "assessment_events",
+                 "days_since_last", "grade"]
 
 
-def dropout_risk(activity: DataFrame, train_cutoff: datetime, score_cutoff: datetime,
-                 horizon: timedelta = timedelta(days=21), lookback: timedelta = timedelta(days=56)) -> DataFrame:
-    """Probability that a student active before `score_cutoff` is inactive in the next `horizon`.
+def dropout_risk(activity: DataFrame, roster: DataFrame, as_of: datetime | None = None,
+                 horizon: timedelta = timedelta(days=21)) -> DataFrame:
+    """Probability that each student shows no activity in the `horizon` after `as_of`.
 
-    `activity` holds (student_id, ts, source). The model learns from the
-    students active before `train_cutoff`, labelled by whether they were
-    inactive during the `horizon` after it, then scores the history up to
-    `score_cutoff`. Returns student features, the risk and, when the horizon
-    after `score_cutoff` is already observed, the realised outcome.
+    `activity` holds (student_id, ts, source), `roster` one row per student. `as_of` is the
+    last activity's time unless given. The model learns from the history up to one horizon
+    earlier and who was inactive since. Every student with activity before `as_of` gets a
+    row, however long ago it was; counts and days enter as log(1 + x).
     """
-    def labelled(cutoff: datetime) -> DataFrame:
-        feats = _history_features(activity, cutoff, lookback)
-        after = (activity.where((F.col("ts") >= ntz_literal(cutoff))
-                                & (F.col("ts") < ntz_literal(cutoff + horizon)))
-                 .select("student_id").distinct().withColumn("_active_after", F.lit(1)))
-        return feats.join(after, "student_id", "left").withColumn(
-            "label", F.when(F.col("_active_after").isNull(), 1.0).otherwise(0.0)).drop("_active_after")
-
-    model = _classifier(RISK_FEATURES).fit(labelled(train_cutoff))
-    scored = model.transform(labelled(score_cutoff))
-    return scored.select("student_id", *RISK_FEATURES, _probability().alias("dropout_risk"),
-                         F.col("label").cast("int").alias("went_inactive"))
+    as_of = as_of or activity.agg(F.max("ts")).first()[0] or datetime(1970, 1, 1)
+    start = as_of - horizon
+    active = (activity.where((F.col("ts") >= ntz_literal(start)) & (F.col("ts") < ntz_literal(as_of)))
+              .select("student_id").distinct().withColumn("_active", F.lit(1)))
+    examples = (_history_features(activity, roster, start).join(active, "student_id", "left")
+                .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active"))
+    scored = _classifier(RISK_FEATURES).fit(examples).transform(_history_features(activity, roster, as_of))
+    return scored.select("student_id", *RISK_FEATURES, _probability().alias("dropout_risk"))
 
 
 def engagement_strength(engagement: DataFrame) -> DataFrame:
@@ -176,41 +178,41 @@ def engagement_strength(engagement: DataFrame) -> DataFrame:
 
 
 def dense_index(df: DataFrame, column: str, index: str) -> DataFrame:
-    """Distinct values of `column` numbered 0..n-1 as int column `index`.
+    """Distinct values of `column` numbered from 0 as int column `index`.
 
-    Numbering is distributed (zipWithIndex): only per-partition sizes reach the
-    driver, unlike a label indexer that collects every distinct value. Rows are
-    sorted within each partition first, so a task recomputed after an executor
-    loss numbers its rows the same way.
+    The values are stored in order of their partitions, and each gets its place there plus
+    the rows of the partitions before it; only those row counts meet in one place.
     """
-    values = df.select(column).where(F.col(column).isNotNull()).distinct().sortWithinPartitions(column)
-    numbered = values.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return numbered.toDF([column, index]).withColumn(index, F.col(index).cast("int"))
+    values = df.select(column).where(F.col(column).isNotNull()).distinct()
+    placed = store(values.repartitionByRange(column).sortWithinPartitions(column).select(
+        column, F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)).alias("_at")), "numbered")
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return placed.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part").select(
+        column, (F.col("_at") + F.col("_before")).cast("int").alias(index))
 
 
 def activity_recommendation(engagement: DataFrame, k: int = 5, rank: int = 8, seed: int = 11) -> DataFrame:
     """Top `k` activities per student among those the student has not engaged with.
 
-    ALS learns latent factors from implicit engagement strength. Students are
-    numbered without collecting their ids; the activity catalogue is small
-    enough for a label indexer. Each student
-    is given k plus (the most activities any student has seen) candidates, so
-    after removing seen activities at least k unseen ones remain whenever the
-    catalogue has them.
+    ALS learns latent factors from implicit engagement strength. Students are asked for in
+    classes by how many activities they have seen, each class within a factor of two, and
+    get k candidates more than the class may have seen. So k unseen ones remain whenever
+    the catalogue has them, and a student's candidates stay in proportion to the history.
     """
     data = engagement_strength(engagement)
     users = dense_index(data, "student_id", "_u")
-    items = StringIndexer(inputCol="activity_id", outputCol="_i").fit(data)
-    indexed = items.transform(data.join(users, "student_id")).withColumn("_i", F.col("_i").cast("int"))
+    items = dense_index(data, "activity_id", "_i")
+    indexed = store(data.join(users, "student_id").join(items, "activity_id"), "strengths")
     als = ALS(userCol="_u", itemCol="_i", ratingCol="strength", implicitPrefs=True, rank=rank, seed=seed,
               maxIter=10, regParam=0.1, coldStartStrategy="drop")
     model = als.fit(indexed)
-    most_seen = indexed.groupBy("_u").count().agg(F.max("count")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(most_seen))
-    flat = recs.select("_u", F.posexplode("recommendations").alias("_pos", "_r")).select(
+    seen = store(indexed.groupBy("_u").count().withColumn("_class", F.ceil(F.log2("count")).cast("int")), "seen")
+    classes = [r[0] for r in seen.select("_class").distinct().collect()]  # one for each doubling of the catalogue
+    recs = [model.recommendForUserSubset(seen.where(F.col("_class") == c), k + 2 ** c) for c in classes]
+    flat = reduce(DataFrame.unionByName, recs).select("_u", F.posexplode("recommendations").alias("_pos", "_r")).select(
         "_u", F.col("_r._i").alias("_i"), F.col("_r.rating").alias("score"))
-    labels = indexed.select("_i", "activity_id").distinct()
     unseen = flat.join(indexed.select("_u", "_i"), ["_u", "_i"], "left_anti")
     w = Window.partitionBy("_u").orderBy(F.col("score").desc(), F.col("_i").asc())
     top = unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return top.join(users, "_u").join(labels, "_i").select("student_id", "activity_id", "rank", "score")
+    return top.join(users, "_u").join(items, "_i").select("student_id", "activity_id", "rank", "score")

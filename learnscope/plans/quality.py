@@ -113,7 +113,7 @@ def _range_rules(name: str) -> list[tuple[str, Column]]:
         s, m, e = F.col("score"), F.col("max_score"), F.col("event_type")
         return [("score_negative", s < 0),
                 ("score_above_max", s > m),
-                ("score_on_unscored", s.isNotNull() & (e.isNull() | (e != SCORED))),
+                ("score_on_unscored", s.isNotNull() & (e != SCORED)),
                 ("scored_without_score", (e == SCORED) & s.isNull())]
     return []
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from learnscope.constants import ANCHOR_TYPES, ASSESSMENT_TYPES, INBOUND, OUTBOUND, WINDOW_TAIL
@@ -102,16 +102,66 @@ PAYLOAD_FIELDS = ("url", "topic", "quiz_id", "project_id", "subject", "text")
 
 
 def payload_fields(messages: DataFrame) -> DataFrame:
-    """Message payload JSON parsed into its known top-level fields.
+    """Message payload JSON parsed into its known top-level text fields.
 
-    Parsing uses Spark's variant type; text that is not a JSON object gives
-    is_valid_json false and NULL fields.
+    A payload is valid when its whole text is one JSON object; of a repeated key the last
+    value counts. Fields that hold something else than text are NULL, as are all fields of
+    an invalid payload.
     """
-    parsed = F.try_parse_json("payload")
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
-    fields = [F.when(is_object, F.try_variant_get(parsed, f"$.{name}", "string")).alias(name)
-              for name in PAYLOAD_FIELDS]
-    return messages.select("student_id", "activity_id", "message_type", is_object.alias("is_valid_json"), *fields)
+    # As the only item of an array, so that text after the object makes it invalid.
+    listed = F.concat(F.lit("["), "payload", F.lit("]"))
+    typed = F.try_parse_json(listed)  # NULL also when a key is repeated
+    plain = F.from_json(listed, "array<struct<" + ",".join(f"{name}:string" for name in PAYLOAD_FIELDS) + ">>")
+    parsed = messages.select("student_id", "activity_id", "message_type", typed.alias("_typed"), plain.alias("_plain"))
+    only = F.get("_plain", F.lit(0))
+    is_object = F.coalesce((F.size("_plain") == 1) & only.isNotNull(), F.lit(False))
+
+    def text(name: str) -> Column:
+        kind = F.schema_of_variant(F.try_variant_get("_typed", f"$[0].{name}", "variant"))
+        known = F.col("_typed").isNull() | (kind == "STRING")
+        return F.when(is_object & known, only[name]).alias(name)
+
+    return parsed.select("student_id", "activity_id", "message_type", is_object.alias("is_valid_json"), *(text(name) for name in PAYLOAD_FIELDS))
+
+
+REPLY_WORDS = {  # kind of reply -> words that mark it
+    "help": ("help", "madad", "मदद"),
+    "question": ("what", "why", "how", "when", "where", "who", "kya", "kaise", "kyun", "क्या", "कैसे", "क्यों"),
+    "acknowledgement": ("ok", "okay", "yes", "done", "thanks", "haan", "धन्यवाद", "👍", "🙏"),
+}
+
+
+def reply_sentiment_mix(messages: DataFrame, words: dict[str, tuple[str, ...]] = REPLY_WORDS) -> DataFrame:
+    """Per activity, text replies and the shares that ask for help, ask a question or acknowledge.
+
+    A reply counts for the first kind that fits, so the shares add up to 1 at most.
+    """
+    replies = payload_fields(messages.where((F.col("direction") == INBOUND) & (F.col("message_type") == "text")))
+    said = F.split(F.lower("text"), r"[ \t\r\n.,!?;:]+")
+
+    def has(kind: str) -> Column:
+        return F.coalesce(F.arrays_overlap(said, F.array(*map(F.lit, words[kind]))), F.lit(False))
+
+    kind = (F.when(has("help"), "help").when(has("question") | F.coalesce(F.contains("text", F.lit("?")), F.lit(False)), "question")
+            .when(has("acknowledgement"), "acknowledgement"))
+    counted = replies.select("activity_id", kind.alias("_kind")).groupBy("activity_id")
+    return counted.agg(F.count(F.lit(1)).alias("replies"), *(
+        (count_when(F.col("_kind") == k) / F.count(F.lit(1))).alias(f"{k}_share") for k in ("help", "question", "acknowledgement")))
+
+
+def school_weekly_engagement_trend(engagement: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per school and week of first reach: reached pairs, watch and quiz rates, and the school's rates of its week before.
+
+    Students without a roster row or school form the NULL school.
+    """
+    reached = engagement.where(F.col("is_reached") == 1).join(roster.select("student_id", "school_id"), "student_id", "left")
+    n = F.count(F.lit(1))
+    weekly = reached.groupBy("school_id", F.to_date(F.date_trunc("week", "first_outbound_ts")).alias("week_start")).agg(
+        n.alias("reached_pairs"), (count_when(F.col("video_max_progress") > 0) / n).alias("watch_rate"),
+        (count_when(F.col("quiz_is_completed") == 1) / n).alias("quiz_completion_rate"))
+    before = Window.partitionBy("school_id").orderBy(F.col("week_start").asc_nulls_last())
+    return weekly.select("*", *(F.when(F.col("week_start").isNotNull(), F.lag(c).over(before)).alias(f"previous_{c}")
+                                for c in ("watch_rate", "quiz_completion_rate")))
 
 
 def activity_subjects(messages: DataFrame) -> DataFrame:

@@ -26,3 +26,13 @@ def delete(spark: SparkSession, path: str) -> None:
     """Recursively delete `path`; callers pass only paths they created themselves."""
     fs, p = _fs_and_path(spark, path)
     fs.delete(p, True)
+
+
+def file_states(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, size and time of the last change of each file, in order of their paths."""
+    states = []
+    for path in sorted(paths):
+        fs, p = _fs_and_path(spark, path)
+        state = fs.getFileStatus(p)
+        states.append(f"{path} {state.getLen()} {state.getModificationTime()}")
+    return states

@@ -1,4 +1,4 @@
-"""Comparison helpers: Spark results against DuckDB reference SQL or expected rows."""
+"""Comparison helpers: Spark results as sorted rows of plain values."""
 
 from __future__ import annotations
 
@@ -6,31 +6,14 @@ import datetime
 import math
 import os
 
-import duckdb
 import pandas as pd
 
-SOURCES = ("crm_students", "bq_messages", "bq_video_events", "bq_assessment_events")
-
 
 def data_dir(name: str) -> str:
     """Folder `name` (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with the source tables of `folder` as views."""
-    con = duckdb.connect()
-    for name in SOURCES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-    return con
-
-
-def duck_frames(con: duckdb.DuckDBPyConnection, frames: dict[str, pd.DataFrame]) -> duckdb.DuckDBPyConnection:
-    for name, pdf in frames.items():
-        con.register(name, pdf)
-    return con
-
-
 def _norm(v):
     if v is None:
         return None
@@ -68,15 +51,3 @@ def spark_rows(df, columns: list[str] | None = None) -> list[tuple]:
     for r in df.select(*columns).collect():
         out.append(tuple(_norm(v) for v in r))
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
-
-
-def assert_same(df, con: duckdb.DuckDBPyConnection, sql: str, columns: list[str] | None = None) -> None:
-    """The Spark DataFrame and the DuckDB query hold the same multiset of rows."""
-    columns = columns or df.columns
-    expected_pdf = con.execute(sql).df()
-    assert list(expected_pdf.columns)[: len(columns)] == columns or set(columns) <= set(expected_pdf.columns)
-    got = spark_rows(df, columns)
-    expected = rows_of(expected_pdf, columns)
-    assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
-    for g, e in zip(got, expected):
-        assert g == e, f"first difference: spark {g} != reference {e}"

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from learnscope.plans import build, gold, roster
 from learnscope.plans.incremental import BucketedStore
-from learnscope.sources.csv import ingest_folder
-from learnscope.sources.tables import load_sources
+from learnscope.sources.catalog import replace_table
+from learnscope.sources.csv import ingest_folder, load_with_history
+from learnscope.sources.tables import Sources, load_sources
 from learnscope.streaming import jobs as streams
 from tests.fixture_tables import fixture_sources
 from tests.helpers import data_dir, spark_rows
@@ -47,33 +48,87 @@ def test_csv_folder_ingest(spark):
     assert spark.table(f"{db}.crm_students").count() == 2
 
 
-def test_build_publishes_and_resumes_to_the_same_tables(spark):
+def test_build_publishes_each_layer_in_its_schema(spark):
     src = fixture_sources(spark)
-    run = build.Build(spark, src, build_id="fixture-a", silver_as_tables=False, resume=False)
+    run = build.Build(spark, src, resume=False)
     run.run()
     report = {(r.layer, r.name): (r.kind, r.row_count) for r in run.layer_report().collect()}
     assert len(report) == 14
     assert report[("silver", "silver_activity_windows")] == ("view", 3)
     assert report[("gold", "gold_activity_engagement")] == ("table", 5)
-    expected = spark_rows(spark.table("gold.gold_activity_engagement"))
+    assert spark.newSession().table("silver.silver_activity_windows").count() == 3
+
+
+def _saved(spark, src) -> Sources:
+    folder = fresh_dir()
+    for name, df in src.as_dict().items():
+        df.write.parquet(f"{folder}/{name}.parquet")
+    return load_sources(spark, folder)
+
+
+@pytest.mark.parametrize("stop_after", [2, 5, 13])
+def test_restarted_build_ignores_what_another_build_wrote(spark, stop_after):
+    first = _saved(spark, fixture_sources(spark))
+    other = Sources(first.students, first.messages.where("student_id = 'S1'"), first.video, first.assessments)
+    other = _saved(spark, other)
+    expected = spark_rows(gold.engagement_from_sources(first))
 
     class Stop(Exception):
         pass
 
     seen = []
 
-    def stop_after_fifth(name):
+    def stop(name):
         seen.append(name)
-        if len(seen) == 5:
+        if len(seen) == stop_after:
             raise Stop()
 
     with pytest.raises(Stop):
-        build.Build(spark, src, build_id="fixture-b", silver_as_tables=True, resume=False,
-                    after_model=stop_after_fifth).run()
-    resumed = build.resume_build(spark, src, silver_as_tables=True, build_id="fixture-b")
-    assert spark_rows(resumed) == expected
-    assert spark_rows(spark.table("gold.gold_activity_funnel")) == spark_rows(gold.activity_funnel(
-        gold.engagement_from_sources(src)))
+        build.Build(spark, first, silver_as_tables=True, resume=False, after_model=stop).run()
+    assert spark_rows(build.resume_build(spark, first, silver_as_tables=True)) == expected
+    build.full_build(spark, other)
+    assert spark_rows(build.resume_build(spark, first)) == expected
+    assert spark_rows(spark.table("gold.gold_activity_funnel")) == spark_rows(gold.activity_funnel(gold.engagement_from_sources(first)))
+
+
+def test_table_is_replaced_where_an_earlier_session_left_its_folder(spark):
+    name = f"left_{uuid.uuid4().hex[:8]}"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    spark.range(3).write.parquet(f"{warehouse}/{name}")
+    replace_table(spark.range(5), name)
+    replace_table(spark.table(name).selectExpr("id", "id * 2 AS twice"), name)
+    assert spark.table(name).columns == ["id", "twice"] and spark.table(name).count() == 5
+
+
+def test_load_history_keeps_reasons(spark):
+    folder = fresh_dir()
+    # Made-up files: one good, one empty.
+    with open(os.path.join(folder, "good.csv"), "w") as f:
+        f.write("a\n1\n")
+    open(os.path.join(folder, "broken.csv"), "w").close()
+    history = fresh_dir() + "/history"
+    load_with_history(spark, folder, history)
+    with open(os.path.join(folder, "broken.csv"), "w") as f:
+        f.write("a,b\n1,2\n")
+    rows = {(r.load_number, r.file_name): (r.status, r.rows_loaded, r.reason) for r in load_with_history(spark.newSession(), folder, history).collect()}
+    assert rows[1, "good.csv"] == rows[2, "good.csv"] == rows[2, "broken.csv"] == ("ok", 1, None)
+    assert rows[1, "broken.csv"][:2] == ("failed", None) and "empty" in rows[1, "broken.csv"][2]
+
+
+def test_one_student_batch_recomputes_one_student(spark):
+    src = fixture_sources(spark)
+    logs = {"bq_messages": src.messages, "bq_video_events": src.video, "bq_assessment_events": src.assessments}
+    seen = []
+
+    def engagement(part):
+        seen.append({r[0] for df in (part.messages, part.video, part.assessments) for r in df.select("student_id").collect()})
+        return gold.engagement_from_sources(part)
+
+    store = BucketedStore(spark, fresh_dir() + "/store", buckets=1, outputs={"engagement": engagement})
+    store.merge({k: df.where("student_id <> 'S2' OR activity_id <> 'A1'") for k, df in logs.items()}, 0)
+    store.merge({k: df.where("student_id = 'S2' AND activity_id = 'A1'") for k, df in logs.items()}, 1)
+    assert seen[1] == {"S2"}
+    assert spark_rows(store.engagement()) == spark_rows(gold.engagement_from_sources(src))
 
 
 def _split(df, fraction):

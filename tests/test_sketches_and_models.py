@@ -35,6 +35,13 @@ def test_daily_active_estimate_within_three_percent(spark, folder):
     assert all(abs(est[d] - n) <= 0.03 * n for d, n in exact.items())
 
 
+def test_large_groups_are_estimated_within_bounds(spark):
+    df = spark.range(300_000).selectExpr("id % 2 AS g", "CAST(id AS STRING) AS v").unionByName(spark.range(90).selectExpr("2L AS g", "CAST(id AS STRING) AS v"))
+    got = {r.g: r.estimate for r in sketches.approx_distinct(df, ["g"], "v").collect()}
+    assert got[2] == 90
+    assert all(abs(got[g] - 150_000) <= 0.03 * 150_000 for g in (0, 1))
+
+
 def _rank_ok(values, got, q):
     values = sorted(values)
     n = len(values)
@@ -69,11 +76,11 @@ def test_heavy_hitters_bounds(spark, folder):
         assert abs(e - counts[s]) <= 0.0025 * total
 
 
-def test_misra_gries_on_a_skewed_partitioned_input(spark):
+def test_heavy_hitters_on_a_skewed_partitioned_input(spark):
     # Made-up keys: one key holds a third of the rows, the rest are spread thin.
     rows = [("hot",)] * 3000 + [(f"k{i % 2000}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "key string").repartition(7)
-    got = {r.key: r.rows_estimate for r in sketches.heavy_hitters(df, "key", support=0.01, error=0.0025).collect()}
+    got = {r.key: r.rows_estimate for r in sketches.heavy_hitters(df, "key", support=0.01).collect()}
     assert set(got) == {"hot"} and abs(got["hot"] - 3000) <= 0.0025 * 9000
 
 
@@ -138,8 +145,21 @@ def test_clusters_recommendations_and_risk_shapes(spark, folder):
     seen = models(spark, folder).engagement.select("student_id", "activity_id")
     assert recs.join(seen, ["student_id", "activity_id"]).count() == 0
     assert recs.groupBy("student_id").count().where(F.col("count") > 3).count() == 0
-    risk = jobs.dropout_risk(spark, folder)
-    assert risk.where((F.col("dropout_risk") < 0) | (F.col("dropout_risk") > 1)).count() == 0
+
+
+def test_dropout_risk_ranks_students_and_scores_everyone(spark, folder):
+    from datetime import datetime, timedelta
+    from learnscope.functions import ntz_literal
+    from learnscope.plans import activity, models, roster
+    src = load_sources(spark, folder)
+    rows, as_of = activity.activity_rows(src), datetime(2025, 4, 14)
+    risk = models.dropout_risk(rows, roster.roster_current(src.students), as_of).collect()
+    before = {r[0] for r in rows.where(F.col("ts") < ntz_literal(as_of)).select("student_id").distinct().collect()}
+    after = {r[0] for r in rows.where((F.col("ts") >= ntz_literal(as_of)) & (F.col("ts") < ntz_literal(as_of + timedelta(days=21))))
+             .select("student_id").distinct().collect()}
+    assert {r.student_id for r in risk} == before
+    assert _auc([(r.dropout_risk, int(r.student_id not in after)) for r in risk]) >= 0.6
+    assert all(0 <= r.dropout_risk <= 1 for r in risk)
 
 
 def test_assessment_completion_latency_rank_bound(spark, folder):
