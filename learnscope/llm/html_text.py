@@ -135,8 +135,8 @@ class TreeModel:
 def train(pages: DataFrame, most: int = 5000, html_col: str = "html") -> TreeModel:
     """Count looks and parent-child states on at most `most` pages whose markup names the article.
 
-    Each word of AROUND is counted as seen ten times outside the content, so that parts
-    no training page has are known too.
+    Elements named by a word of AROUND are taken for parts around the article from the
+    start, by odds of e to the 8th, so that parts which no training page has are known too.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter = Counter()
@@ -153,10 +153,9 @@ def train(pages: DataFrame, most: int = 5000, html_col: str = "html") -> TreeMod
     chosen = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).orderBy(F.xxhash64(html_col)).limit(most).select(html_col)
     rows = chosen.mapInArrow(run, "look string, content boolean, n bigint").groupBy("look", "content").agg(F.sum("n").alias("n")).collect()
     n = Counter({(r.look, r.content): r.n for r in rows})
-    for word in AROUND:
-        n.update({(f"tag {word}", False): 10, (f"word {word}", False): 10})
     yes, no = n["all", True] + 2, n["all", False] + 2
     looks = {x: log((n[x, True] + 0.5) / yes) - log((n[x, False] + 0.5) / no) for x in {k for k, _ in n} if not x.startswith(("all", "under"))}
+    looks |= {x: looks.get(x, 0.0) - 8 for word in AROUND for x in (f"tag {word}", f"word {word}")}
     off, on = ((n[f"under {s}", True] + 1) / (n[f"under {s}", True] + n[f"under {s}", False] + 2) for s in (False, True))
     return TreeModel(0.1, looks, (off, on))
 

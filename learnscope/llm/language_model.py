@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from learnscope.llm.text import coded_words, mixed, slices
 from learnscope.llm.toxicity import held_out
-from learnscope.sources.files import list_files
 from learnscope.sources.shared import new_folder, store
 
 START, END = np.uint64(1), np.uint64(2)  # keys of the text's two ends, beside the words' hashes
@@ -63,7 +62,8 @@ def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
 def _write_blobs(blobs: DataFrame, path: str) -> list[str]:
     """Write each row's bytes (column data) as a file of its own, by Spark's writer; their paths."""
     blobs.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
-    return sorted(p for name, p, is_file in list_files(blobs.sparkSession, path) if is_file and name.startswith("part-"))
+    files = blobs.sparkSession.read.format("binaryFile").load(path).where("length > 0").select("path")  # without their content
+    return sorted(r.path for r in files.collect())
 
 
 def _counted_pairs(texts: DataFrame, bits: int, flush: int = 3_000_000) -> DataFrame:

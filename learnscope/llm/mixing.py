@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from learnscope.llm.text import unused
 from learnscope.sources.shared import store
 
 GROUP = 256
@@ -116,8 +117,9 @@ def mixed_copies(docs: DataFrame, seed: int = 11, id_col: str = "doc_id", text_c
     """The rows of `docs`, each as often as the mix takes it; rows that share an id all get the most copies any of them has."""
     drawn = mix(docs, seed, id_col, text_col, source_col)
     drawn = store(drawn.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0"), "copies")
-    return (docs.join(drawn, docs[id_col].eqNullSafe(drawn["_id"])).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
-            .select(*(docs[c] for c in docs.columns)))
+    copy = unused(docs, "copy")
+    return (docs.join(drawn, docs[id_col].eqNullSafe(drawn["_id"]))
+            .select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1).cast("bigint"), drawn["_copies"])).alias(copy)).drop(copy))
 
 
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,15 +56,17 @@ def train(samples: DataFrame) -> list[float]:
     their model's weight is even over all classes.
     """
     pairs = samples.where("value is not null and is_secret is not null").distinct().select("is_secret", F.explode(class_pairs(F.col("value"))).alias("pair"))
-    counts = {True: [0.5] * CLASSES ** 2, False: [0.5] * CLASSES ** 2}
+    counts = {True: [0] * CLASSES ** 2, False: [0] * CLASSES ** 2}
     for row in pairs.groupBy("is_secret", "pair").agg(F.count(F.lit(1)).alias("n")).collect():  # at most 2 * CLASSES ** 2 rows
-        counts[row.is_secret][row.pair] += row.n
+        counts[row.is_secret][row.pair] = row.n
 
-    def chance(kind: bool, pair: int) -> float:
-        first = pair // CLASSES * CLASSES
-        return counts[kind][pair] / sum(counts[kind][first:first + CLASSES])
+    def chances(n: list[int]) -> list[float]:
+        """Chance of each class after each other; what followed it rarely leans on how common the class is."""
+        common = [(sum(n[b::CLASSES]) + 0.5) / (sum(n) + 0.5 * CLASSES) for b in range(CLASSES)]
+        after = [sum(n[a:a + CLASSES]) for a in range(0, CLASSES ** 2, CLASSES)]
+        return [(n[i] + 5 * common[i % CLASSES]) / (after[i // CLASSES] + 5) for i in range(CLASSES ** 2)]
 
-    return [log(chance(True, i) / 2 + 0.5 / CLASSES) - log(chance(False, i)) for i in range(CLASSES ** 2)]
+    return [log(r / 2 + 0.5 / CLASSES) - log(o) for r, o in zip(chances(counts[True]), chances(counts[False]))]
 
 
 def _ratio(value: Column, model: list[float]) -> Column:

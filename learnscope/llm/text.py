@@ -7,6 +7,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, made longer until no column of `df` has it."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnscope.llm.text import coded_words, slices
+from learnscope.llm.text import coded_words, slices, unused
 
 # ASCII letters and digits stay, in lower case; other ASCII characters part terms.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -150,7 +150,8 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, most: float = 0.5) -> DataFrame:
     """The rows of `docs` whose score lies below `most`."""
-    return scored(docs, train(docs, labels), score_col="_score").where(F.col("_score") < most).drop("_score")
+    score = unused(docs, "score")
+    return scored(docs, train(docs, labels), score_col=score).where(F.col(score) < most).drop(score)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
