@@ -91,6 +91,8 @@ def parse(html: str) -> tuple[list[Element], list[tuple[int, str]]]:
             while len(stack) > 1 and elements[stack[-1]].tag in CLOSES.get(tag, {"p"}):
                 stack.pop()
             words = {w for x in NAMES.findall(m["rest"]) for w in re.findall(r"[a-z]+", "".join(x).lower())} if m["rest"] else ()
+            above = elements[stack[-1]]
+            words = {*words, *(AROUND & {above.tag, *above.words})}  # what is said of a part holds for all within it
             elements.append(Element(stack[-1], tag, tuple(sorted(words))))
             if tag != "hr":
                 stack.append(len(elements) - 1)
