@@ -70,8 +70,10 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: in
     weight, and `sparsity` pulls small weights to zero, so that long texts don't add up noise.
     """
     random = np.random.default_rng(seed)
-    terms, of = np.concatenate([np.empty(0, np.int64), *rows]), np.repeat(labels, [len(x) for x in rows])
-    seen, marked, total, positive = np.bincount(terms, minlength=BUCKETS), np.bincount(terms, of, BUCKETS), len(rows), labels.sum()
+    seen, marked, total, positive = np.zeros(BUCKETS), np.zeros(BUCKETS), len(rows), labels.sum()
+    for terms, label in zip(rows, labels):
+        seen[terms] += 1
+        marked[terms] += label
     expected = seen * positive / max(1, total)
     link = (marked - expected) ** 2 * total ** 2 / np.maximum(seen * (total - seen) * positive * (total - positive) / max(1, total), 1e-9)
     rows = [x[link[x] >= least_link] for x in rows]
@@ -122,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col: str =
     found = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
              .select(F.col("id").cast("bigint"), "label", "text").mapInArrow(run, "id bigint, label int, terms binary")
              .toArrow().sort_by([("id", "ascending"), ("terms", "ascending")]))
-    terms = [np.frombuffer(x, "<i4").astype(np.int64) for x in found.column("terms").to_pylist()]
+    terms = [np.frombuffer(x, "<i4") for x in found.column("terms").to_pylist()]
     return fit(terms, found.column("label").to_numpy().astype(float))
 
 
