@@ -28,6 +28,7 @@ from learnscope.sources.shared import new_folder, store
 
 START, END = np.uint64(1), np.uint64(2)  # keys of the text's two ends, beside the words' hashes
 # What is known of a word: its count; different words before it; words after it that follow 1, 2, 3, 4 or more times.
+BATCH_BYTES = 5 << 20  # text that is cut into words at once; it sets a task's memory
 FACTS = ("uses", "before", "after1", "after2", "after3", "after4", "after_more")
 WORD_ROW = np.dtype([("key", "<u8"), *((name, "<u8") for name in FACTS)])
 
@@ -81,7 +82,7 @@ def _counted_pairs(texts: DataFrame, bits: int, flush: int = 3_000_000) -> DataF
             return pa.record_batch([pa.array(shards[order][np.concatenate([[0], cuts])], pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
                                    names=["shard", "before", "tokens", "counts"])
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", BATCH_BYTES):
             tokens, before, _ = token_keys(batch.column("text"))
             held.append((tokens, before))
             size += len(tokens)
@@ -95,14 +96,16 @@ def _counted_pairs(texts: DataFrame, bits: int, flush: int = 3_000_000) -> DataF
 
 
 def _shard_files(pairs: DataFrame, bits: int, path: str) -> list[str]:
-    """One file per shard: numbers of pairs and of packed bytes, sorted keys, counts, then the packed facts on words."""
+    """One file per shard: five sizes, sorted keys of pairs, their counts in as few bytes as hold them, then packed facts on words."""
     def blob(parts: list[tuple[bytes, bytes, bytes]]) -> bytes:
         before, tokens, counts = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*parts), ("<u8", "<u8", "<u4")))
         keys, at, counts = _summed(pair_keys(before, tokens), counts)
         followed, _, *after = _summed(before[at], *((counts == n).astype(np.uint32) for n in (1, 2, 3, 4)), (counts > 4).astype(np.uint32))
         words, _, uses, kinds = _summed(tokens[at], counts, np.ones(len(at), np.uint32))
         packed = zlib.compress(b"".join(x.tobytes() for x in (words, uses.astype("<u4"), kinds.astype("<u4"), followed, *(a.astype("<u4") for a in after))), 1)
-        return b"".join([np.array([len(keys), len(words), len(followed), len(packed)], "<u8").tobytes(), keys.tobytes(), counts.astype("<u4").tobytes(), packed])
+        width = 2 if counts.max(initial=0) < 1 << 16 else 4
+        sizes = np.array([len(keys), width, len(words), len(followed), len(packed)], "<u8")
+        return b"".join([sizes.tobytes(), keys.tobytes(), counts.astype(f"<u{width}").tobytes(), packed])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts = None, []
@@ -137,8 +140,8 @@ def _word_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
         for batch in batches:
             for path in batch.column(0).to_pylist():
                 with open(_local(path), "rb") as file:
-                    pairs, words, followed, packed = np.frombuffer(file.read(32), "<u8").tolist()
-                    file.seek(32 + 12 * pairs)
+                    pairs, width, words, followed, packed = np.frombuffer(file.read(40), "<u8").tolist()
+                    file.seek(40 + (8 + width) * pairs)
                     data, at = zlib.decompress(file.read(packed)), 0
                 columns = []
                 for kind, n in [("<u8", words), ("<u4", words), ("<u4", words), ("<u8", followed), *[("<u4", followed)] * 5]:
@@ -202,7 +205,7 @@ class SortedArrays:
         order = np.argsort(keys)
         ranked = keys[order]
         cuts = [0, *np.searchsorted(ranked, self.firsts[1:]).tolist(), len(keys)]
-        out = np.zeros(len(keys), self.parts[0][1].dtype if self.parts else np.uint32)
+        out = np.zeros(len(keys), np.result_type(*{p[1].dtype for p in self.parts}) if self.parts else np.uint32)
         for (known, rows), a, b in zip(self.parts, cuts[:-1], cuts[1:]):
             at = np.minimum(np.searchsorted(known, ranked[a:b]), len(known) - 1)
             hit = known[at] == ranked[a:b]
@@ -214,8 +217,8 @@ class SortedArrays:
 def _mapped(model: LanguageModel) -> tuple[SortedArrays, SortedArrays]:
     pairs = []
     for path in map(_local, model.pair_files):
-        n = int(np.fromfile(path, "<u8", 1)[0])
-        pairs.append((np.memmap(path, "<u8", "r", 32, n), np.memmap(path, "<u4", "r", 32 + 8 * n, n)))
+        n, width = np.fromfile(path, "<u8", 2).tolist()
+        pairs.append((np.memmap(path, "<u8", "r", 40, n), np.memmap(path, f"<u{width}", "r", 40 + 8 * n, n)))
     words = []
     for path in map(_local, model.word_files):
         with open(path, "rb") as file:
@@ -225,7 +228,7 @@ def _mapped(model: LanguageModel) -> tuple[SortedArrays, SortedArrays]:
     return SortedArrays(pairs), SortedArrays(words)
 
 
-def train(texts: DataFrame, text_col: str = "text", shard_bytes: int = 24 << 20) -> LanguageModel:
+def train(texts: DataFrame, text_col: str = "text", shard_bytes: int = 12 << 20) -> LanguageModel:
     """Count all texts; NULL ones are empty texts, which hold only an end.
 
     There are as many shards as keep each to about `shard_bytes` of text.
@@ -277,7 +280,7 @@ def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
     names = ("n_tokens", "n_known", "base_score", "score", "perplexity")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col):
+        for batch in slices(batches, text_col, BATCH_BYTES):
             tokens, before, text = token_keys(pc.fill_null(batch.column(text_col), ""))
             chance, uses = log_chances(model, tokens, before)
             base = np.log10((uses + 1) / (model.tokens + model.words + 1))
