@@ -67,7 +67,7 @@ def _write_blobs(blobs: DataFrame, path: str) -> list[str]:
     return sorted(r.path for r in files.collect())
 
 
-def _counted_pairs(texts: DataFrame, bits: int, flush: int = 3_000_000) -> DataFrame:
+def _counted_pairs(texts: DataFrame, bits: int, flush: int = 1_500_000) -> DataFrame:
     """(shard, before, tokens, counts): pairs summed over up to `flush` tokens, by the leading bits of their keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -82,15 +82,21 @@ def _counted_pairs(texts: DataFrame, bits: int, flush: int = 3_000_000) -> DataF
             return pa.record_batch([pa.array(shards[order][np.concatenate([[0], cuts])], pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
                                    names=["shard", "before", "tokens", "counts"])
 
+        def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            """A few shards at a time, so that neither side of the pipe holds all of them twice."""
+            for i in range(0, batch.num_rows, 8):
+                yield batch.slice(i, 8)
+            pa.default_memory_pool().release_unused()
+
         for batch in slices(batches, "text", BATCH_BYTES):
             tokens, before, _ = token_keys(batch.column("text"))
             held.append((tokens, before))
             size += len(tokens)
             if size >= flush:
-                yield rows()
+                yield from pieces(rows())
                 held, size = [], 0
         if size:
-            yield rows()
+            yield from pieces(rows())
 
     return texts.mapInArrow(run, "shard bigint, before binary, tokens binary, counts binary")
 
@@ -213,7 +219,7 @@ class SortedArrays:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _mapped(model: LanguageModel) -> tuple[SortedArrays, SortedArrays]:
     pairs = []
     for path in map(_local, model.pair_files):
