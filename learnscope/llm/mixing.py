@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from learnscope.llm.text import unused
 from learnscope.sources.shared import store
 
-GROUP = 256
+GROUP = 64
 KEPT_BACK = 16  # one in so many documents waits for the next round
 
 
