@@ -152,7 +152,9 @@ def train(pages: DataFrame, most: int = 5000, html_col: str = "html") -> TreeMod
                         counts[f"under {states[e.parent]}", state] += 1
         yield pa.record_batch([pa.array([k for k, _ in counts]), pa.array([s for _, s in counts]), pa.array(list(counts.values()), pa.int64())], names=["look", "content", "n"])
 
-    chosen = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).orderBy(F.xxhash64(html_col)).limit(most).select(html_col)
+    marked = pages.where(F.col(html_col).rlike("(?i)<(article|main)[ >]")).select(html_col, F.xxhash64(html_col).alias("place"))
+    last = marked.select("place").orderBy("place").limit(most).agg(F.max("place")).first()[0]  # sorts hashes, not pages
+    chosen = marked.where(F.col("place") <= F.lit(last)).limit(most).select(html_col)
     rows = chosen.mapInArrow(run, "look string, content boolean, n bigint").groupBy("look", "content").agg(F.sum("n").alias("n")).collect()
     n = Counter({(r.look, r.content): r.n for r in rows})
     yes, no = n["all", True] + 2, n["all", False] + 2
