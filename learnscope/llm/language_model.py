@@ -1,15 +1,17 @@
-"""Bigram language model with interpolated modified Kneser-Ney smoothing.
-
-Spark counts word pairs in shards of their 64-bit keys. Each shard ends as a file of sorted
-keys and counts in the shared folder, and a second set of files holds what is known of each
-word. Tasks that score texts map these files into memory and look keys up by binary search,
-so a task's own memory stays small however large the corpus was.
+"""Language model of any order with interpolated modified Kneser-Ney smoothing.
+
+Spark first counts the words, whose places in the sorted list number them, then runs of
+`order` words. Runs are dealt into shards by the key of their context, that is all words but
+the last. Each shard ends as a file in the shared folder. The next shorter runs are counted
+from these files by how many different words stand before them, and so on down to single words.
+Tasks that score texts map the files into memory and look contexts up by binary search, so a
+task's own memory stays small however large the corpus was.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from urllib.parse import unquote, urlparse
@@ -24,108 +26,160 @@ from pyspark.sql import functions as F
 
 from learnscope.llm.text import coded_words, mixed, slices
 from learnscope.llm.toxicity import held_out
-from learnscope.sources.shared import new_folder, store
+from learnscope.sources.shared import new_folder
 
 START, END = np.uint64(1), np.uint64(2)  # keys of the text's two ends, beside the words' hashes
-# What is known of a word: its count; different words before it; words after it that follow 1, 2, 3, 4 or more times.
+FIRST, UNKNOWN = 0, (1 << 32) - 1  # numbers of the text's start and of words that training didn't see
 BATCH_BYTES = 5 << 20  # text that is cut into words at once; it sets a task's memory
-FACTS = ("uses", "before", "after1", "after2", "after3", "after4", "after_more")
-WORD_ROW = np.dtype([("key", "<u8"), *((name, "<u8") for name in FACTS)])
+WIDE = 16  # contexts with more followers than this have their sums stored
+HEAD = ("contexts", "rows", "large", "wide", "total", "once", "twice", "thrice", "four_times")
 
 
-def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(token, token before it, text) for each word and the end of each text, in order."""
+def token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of the distinct tokens; then for each word and the end of each text, in order: its position in them, its place in the text, the text."""
     codes, words, bounds = coded_words(pc.ascii_lower(texts))
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in words), np.uint64, len(words))
+    keys = np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in words), np.uint64, len(words))
     sizes = np.diff(bounds) + 1
-    ends = np.cumsum(sizes) - 1
-    tokens = np.full(int(sizes.sum()), END)
+    ends = np.cumsum(sizes)
+    tokens = np.full(int(sizes.sum()), len(words))
     inside = np.ones(len(tokens), bool)
-    inside[ends] = False
-    tokens[inside] = hashes[codes]
-    before = np.concatenate([[START], tokens[:-1]]).astype(np.uint64)
-    before[np.concatenate([[0], ends[:-1] + 1])[: len(ends)].astype(np.int64)] = START
-    return tokens, before, np.repeat(np.arange(len(sizes)), sizes)
-
-
-def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return mixed(mixed(before) + tokens)
-
-
-def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sorted distinct keys, the position of each key's first row, and the values summed by key."""
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    firsts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])) if len(keys) else np.empty(0, np.int64)
-    return ranked[firsts], order[firsts], *(np.add.reduceat(v[order], firsts) if len(keys) else v for v in values)
-
-
-def _write_blobs(blobs: DataFrame, path: str) -> list[str]:
-    """Write each row's bytes (column data) as a file of its own, by Spark's writer; their paths."""
-    blobs.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
-    files = blobs.sparkSession.read.format("binaryFile").load(path).where("length > 0").select("path")  # without their content
-    return sorted(r.path for r in files.collect())
-
-
-def _counted_pairs(texts: DataFrame, bits: int, flush: int = 1_500_000) -> DataFrame:
-    """(shard, before, tokens, counts): pairs summed over up to `flush` tokens, by the leading bits of their keys."""
+    inside[ends - 1] = False
+    tokens[inside] = codes
+    return np.append(keys, END), tokens, np.arange(len(tokens)) - np.repeat(ends - sizes, sizes), np.repeat(np.arange(len(sizes)), sizes)
+
+
+def with_history(numbers: np.ndarray, place: np.ndarray, order: int) -> list[np.ndarray]:
+    """The `order` - 1 tokens before each token, the farthest first, and the token itself; before a text there are only starts."""
+    columns = []
+    for k in range(order - 1, 0, -1):
+        earlier = np.full(len(numbers), FIRST, np.uint32)
+        earlier[k:] = numbers[:max(0, len(numbers) - k)]
+        earlier[place < k] = FIRST
+        columns.append(earlier)
+    return [*columns, numbers]
+
+
+def row_keys(columns: list[np.ndarray]) -> np.ndarray:
+    keys = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        keys = mixed(keys + column + np.uint64(1))
+    return keys
+
+
+def _summed(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Sorted distinct rows and their counts' sums."""
+    if not len(counts):
+        return columns, counts
+    order = np.lexsort(columns[::-1])
+    columns = [c[order] for c in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    firsts = np.flatnonzero(new)
+    return [c[firsts] for c in columns], np.add.reduceat(counts[order], firsts, dtype=np.uint64)
+
+
+def packed(columns: list[np.ndarray]) -> bytes:
+    """Columns of 32-bit numbers, compressed byte by byte: the leading bytes of sorted numbers hardly change."""
+    planes = np.stack(columns).astype("<u4")[..., None].view(np.uint8).transpose(0, 2, 1).tobytes() if columns else b""
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, count: int) -> list[np.ndarray]:
+    if not count:
+        return []
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd"), np.uint8)
+    return list(np.ascontiguousarray(planes.reshape(count, 4, -1).transpose(0, 2, 1)).view("<u4")[..., 0])
+
+
+def _dealt(columns: list[np.ndarray], counts: np.ndarray, lead: int, bits: int) -> Iterator[pa.RecordBatch]:
+    """(shard, data): rows summed and dealt by the leading bits of the key of their first `lead` columns."""
+    columns, counts = _summed(columns, counts)
+    shards = (row_keys(columns[:lead]) >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.uint16 if bits <= 16 else np.uint64)
+    order = np.argsort(shards, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(shards[order])) + 1)
+    for i in range(0, len(parts), 8):  # a few at a time, so that neither side of the pipe holds all of them twice
+        some = [p for p in parts[i:i + 8] if len(p)]
+        yield pa.record_batch([pa.array([int(shards[p[0]]) for p in some], pa.int64()),
+                               pa.array([packed([c[p] for c in [*columns, counts]]) for p in some], pa.binary())], names=["shard", "data"])
+    pa.default_memory_pool().release_unused()
+
+
+def _counted(texts: DataFrame, rows: Callable[[pa.Array], list[np.ndarray]], lead: int, bits: int, flush: int = 2_000_000) -> DataFrame:
+    """What `rows` makes of the texts, columns and then counts, summed over about `flush` rows and dealt out."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-
-        def rows() -> pa.RecordBatch:
-            tokens, before = (np.concatenate(x) for x in zip(*held))
-            keys, at, counts = _summed(pair_keys(before, tokens), np.ones(len(tokens), np.uint32))
-            tokens, before, shards = tokens[at], before[at], (keys >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-            order = np.lexsort([before, shards])  # equal neighbours compress well
-            cuts = np.flatnonzero(np.diff(shards[order])) + 1
-            parts = [[x.tobytes() for x in np.split(values[order], cuts)] for values in (before, tokens, counts.astype("<u4"))]
-            return pa.record_batch([pa.array(shards[order][np.concatenate([[0], cuts])], pa.int64()), *(pa.array(p, pa.binary()) for p in parts)],
-                                   names=["shard", "before", "tokens", "counts"])
-
-        def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            """A few shards at a time, so that neither side of the pipe holds all of them twice."""
-            for i in range(0, batch.num_rows, 8):
-                yield batch.slice(i, 8)
-            pa.default_memory_pool().release_unused()
-
         for batch in slices(batches, "text", BATCH_BYTES):
-            tokens, before, _ = token_keys(batch.column("text"))
-            held.append((tokens, before))
-            size += len(tokens)
+            held.append(rows(batch.column("text")))
+            size += len(held[-1][0])
             if size >= flush:
-                yield from pieces(rows())
+                *columns, counts = map(np.concatenate, zip(*held))
                 held, size = [], 0
+                yield from _dealt(columns, counts, lead, bits)
         if size:
-            yield from pieces(rows())
-
-    return texts.mapInArrow(run, "shard bigint, before binary, tokens binary, counts binary")
-
-
-def _shard_files(pairs: DataFrame, bits: int, path: str) -> list[str]:
-    """One file per shard: five sizes, sorted keys of pairs, their counts in as few bytes as hold them, then packed facts on words."""
-    def blob(parts: list[tuple[bytes, bytes, bytes]]) -> bytes:
-        before, tokens, counts = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*parts), ("<u8", "<u8", "<u4")))
-        keys, at, counts = _summed(pair_keys(before, tokens), counts)
-        followed, _, *after = _summed(before[at], *((counts == n).astype(np.uint32) for n in (1, 2, 3, 4)), (counts > 4).astype(np.uint32))
-        words, _, uses, kinds = _summed(tokens[at], counts, np.ones(len(at), np.uint32))
-        packed = zlib.compress(b"".join(x.tobytes() for x in (words, uses.astype("<u4"), kinds.astype("<u4"), followed, *(a.astype("<u4") for a in after))), 1)
-        width = 2 if counts.max(initial=0) < 1 << 16 else 4
-        sizes = np.array([len(keys), width, len(words), len(followed), len(packed)], "<u8")
-        return b"".join([sizes.tobytes(), keys.tobytes(), counts.astype(f"<u{width}").tobytes(), packed])
-
+            *columns, counts = map(np.concatenate, zip(*held))
+            yield from _dealt(columns, counts, lead, bits)
+
+    return texts.mapInArrow(run, "shard bigint, data binary")
+
+
+def _table(columns: list[np.ndarray], counts: np.ndarray, lead: int) -> bytes:
+    """A shard's file: sizes and sums, wide contexts' sums, large counts, sorted keys of contexts, where each one's
+    followers begin, the followers, their counts in a byte each (255: a large one), then the packed later words of the contexts."""
+    columns, counts = _summed(columns, counts)
+    keys = row_keys(columns[:lead])
+    order = np.argsort(keys, kind="stable")  # a context's followers stay sorted
+    keys, counts, columns = keys[order], counts[order], [c[order] for c in columns]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    bounds = np.append(starts, len(keys))
+    wide, large = np.flatnonzero(np.diff(bounds) > WIDE), np.flatnonzero(counts >= 255)
+    sums = np.stack([np.add.reduceat(x.astype(np.uint64), starts)[wide] for x in (counts, counts == 1, counts == 2, counts > 2)])
+    head = [len(starts), len(keys), len(large), len(wide), counts.sum(), *((counts == n).sum() for n in (1, 2, 3, 4))]
+    return b"".join([np.array(head, "<u8").tobytes(), wide.astype("<u8").tobytes(), sums.astype("<u8").tobytes(), large.astype("<u8").tobytes(),
+                     counts[large].astype("<u8").tobytes(), keys[starts].astype("<u8").tobytes(), bounds.astype("<u4").tobytes(),
+                     columns[-1].astype("<u4").tobytes(), np.minimum(counts, 255).astype(np.uint8).tobytes(), packed([c[starts] for c in columns[1:lead]] if lead < len(columns) else [])])
+
+
+@contextmanager
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Spark deletes the shuffled rows of each query within as soon as it ends, not when memory is next cleared."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _table_files(rows: DataFrame, width: int, lead: int, bits: int, path: str) -> tuple[str, ...]:
+    """Write one file per shard of rows with `width` columns; their paths."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts = None, []
+
+        def table() -> pa.RecordBatch:
+            *columns, counts = map(np.concatenate, zip(*(unpacked(p, width + 1) for p in parts)))
+            parts.clear()
+            return pa.record_batch([pa.array([_table(columns, counts, lead)], pa.binary())], names=["data"])
+
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 if row[0] != shard and parts:
-                    yield pa.record_batch([pa.array([blob(parts)], pa.binary())], names=["data"])
-                    parts = []
+                    yield table()
                 shard = row[0]
-                parts.append(row[1:])
+                parts.append(row[1])
         if parts:
-            yield pa.record_batch([pa.array([blob(parts)], pa.binary())], names=["data"])
+            yield table()
 
-    return _write_blobs(pairs.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(run, "data binary"), path)
+    spark = rows.sparkSession
+    blobs = rows.repartition(1 << bits, "shard").sortWithinPartitions("shard").mapInArrow(run, "data binary")
+    with _shuffles_freed(spark):
+        blobs.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select("path")  # without their content
+    paths = tuple(sorted(r.path for r in files.collect()))
+    for file in paths:
+        if urlparse(file).scheme not in ("", "file"):
+            spark.sparkContext.addFile(file)
+    return paths
 
 
 def _local(path: str) -> str:
@@ -134,49 +188,101 @@ def _local(path: str) -> str:
     return unquote(parts.path) if parts.scheme in ("", "file") else SparkFiles.get(path.rsplit("/", 1)[1])
 
 
-def _spread(spark: SparkSession, paths: list[str]) -> None:
-    for path in paths:
-        if urlparse(path).scheme not in ("", "file"):
-            spark.sparkContext.addFile(path)
+class Shard:
+    """One file, mapped into memory."""
+
+    def __init__(self, path: str):
+        data, self.at = np.memmap(_local(path), np.uint8, "r").view(np.ndarray), 0
+
+        def take(kind: str, n: int) -> np.ndarray:
+            self.at += (size := np.dtype(kind).itemsize * n)
+            return data[self.at - size:self.at].view(kind)
+
+        contexts, rows, large, wide, *_ = take("<u8", len(HEAD)).tolist()
+        self.wide, self.sums = take("<u8", wide).copy(), take("<u8", 4 * wide).reshape(4, wide)
+        self.large, self.large_counts = take("<u8", large).copy(), take("<u8", large)
+        self.keys, self.bounds, self.followers, self.small = take("<u8", contexts), take("<u4", contexts + 1), take("<u4", rows), take("u1", rows)
+        self.rest = data[self.at:-1]  # Spark ends the file with a line break
+
+    def counts(self, rows: np.ndarray) -> np.ndarray:
+        found = self.small[rows].astype(np.int64)
+        over = np.flatnonzero(found == 255)
+        found[over] = self.large_counts[np.searchsorted(self.large, rows[over].astype(np.uint64))]
+        return found
+
+    def context_sums(self, at: np.ndarray) -> np.ndarray:
+        """Of each context's followers: all counts, and how many were counted once, twice and more often."""
+        begin, size = self.bounds[at].astype(np.int64), np.diff(np.stack([self.bounds[at], self.bounds[at + 1]]).astype(np.int64), axis=0)[0]
+        out, wide = np.zeros((4, len(at))), size > WIDE
+        out[:, wide] = self.sums[:, np.searchsorted(self.wide, at[wide].astype(np.uint64))]
+        if not wide.all():
+            begin, size = begin[~wide], size[~wide]
+            firsts = np.cumsum(size) - size
+            counts = self.counts(np.arange(size.sum()) + np.repeat(begin - firsts, size))
+            out[:, ~wide] = [np.add.reduceat(x.astype(np.int64), firsts) for x in (counts, counts == 1, counts == 2, counts > 2)]
+        return out
+
+    def follower_counts(self, at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        low, end = self.bounds[at].astype(np.int64), self.bounds[at + 1].astype(np.int64)
+        high, rows = end.copy(), np.arange(len(at))
+        while len(rows):
+            middle = (low[rows] + high[rows]) // 2
+            less = self.followers[middle] < wanted[rows]
+            low[rows[less]], high[rows[~less]] = middle[less] + 1, middle[~less]
+            rows = rows[low[rows] < high[rows]]
+        out, hit = np.zeros(len(at), np.int64), np.flatnonzero(low < end)
+        hit = hit[self.followers[low[hit]] == wanted[hit]]
+        out[hit] = self.counts(low[hit])
+        return out
 
 
-def _word_facts(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """(key, *FACTS) per word, summed over the shards."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path in batch.column(0).to_pylist():
-                with open(_local(path), "rb") as file:
-                    pairs, width, words, followed, packed = np.frombuffer(file.read(40), "<u8").tolist()
-                    file.seek(40 + (8 + width) * pairs)
-                    data, at = zlib.decompress(file.read(packed)), 0
-                columns = []
-                for kind, n in [("<u8", words), ("<u4", words), ("<u4", words), ("<u8", followed), *[("<u4", followed)] * 5]:
-                    columns.append(np.frombuffer(data, kind, n, at))
-                    at += columns[-1].nbytes
-                key = np.concatenate([columns[0], columns[3]])
-                _, first, *facts = _summed(key, *(np.concatenate([c, np.zeros(followed, np.uint32)]) for c in columns[1:3]),
-                                           *(np.concatenate([np.zeros(words, np.uint32), c]) for c in columns[4:]))
-                yield pa.record_batch([pa.array(key[first].view(np.int64)), *(pa.array(f.astype(np.int64)) for f in facts)], names=["key", *FACTS])
+class Table:
+    """Shards in the order of their keys; each holds one range of them."""
 
-    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)))
-    rows = files.mapInArrow(run, "key bigint, " + ", ".join(f"{f} bigint" for f in FACTS))
-    return rows.groupBy("key").agg(*(F.sum(f).alias(f) for f in FACTS))
+    def __init__(self, paths: tuple[str, ...]):
+        self.shards = sorted(map(Shard, paths), key=lambda s: int(s.keys[0]))
+        self.firsts = np.array([s.keys[0] for s in self.shards], np.uint64)
+        self.offsets = np.cumsum([0, *(len(s.keys) for s in self.shards)])
+
+    def find(self, keys: np.ndarray) -> Iterator[tuple[Shard, int, np.ndarray, np.ndarray]]:
+        """Each shard, its contexts' number before it, the positions in `keys` that it holds, and where it holds them."""
+        order = np.argsort(keys)
+        ranked = keys[order]
+        cuts = [0, *np.searchsorted(ranked, self.firsts[1:]).tolist(), len(keys)]
+        for shard, offset, a, b in zip(self.shards, self.offsets.tolist(), cuts[:-1], cuts[1:]):
+            at = np.minimum(np.searchsorted(shard.keys, ranked[a:b]), len(shard.keys) - 1)
+            hit = shard.keys[at] == ranked[a:b]
+            if hit.any():
+                yield shard, offset, order[a:b][hit], at[hit]
+
+
+_mapped = lru_cache(maxsize=16)(Table)
 
 
-def _word_files(facts: DataFrame, path: str) -> list[str]:
+def _halves(keys: np.ndarray) -> list[np.ndarray]:
+    return [(keys >> np.uint64(32)).astype(np.uint32), keys.astype(np.uint32)]
+
+
+def numbered(word_files: tuple[str, ...], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word, by its key, and its count in the training texts."""
+    numbers, uses = np.full(len(keys), UNKNOWN, np.uint32), np.zeros(len(keys), np.int64)
+    for shard, offset, rows, at in _mapped(word_files).find(row_keys(_halves(keys))):
+        numbers[rows], uses[rows] = offset + at + 1, shard.counts(at)
+    numbers[keys == START] = FIRST
+    return numbers, uses
+
+
+def _shorter(spark: SparkSession, paths: tuple[str, ...], width: int, bits: int) -> DataFrame:
+    """Rows without their first word, counted by how many different first words they have."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
         for batch in batches:
-            rows = np.empty(batch.num_rows, WORD_ROW)
-            for name in WORD_ROW.names:
-                rows[name] = batch.column(name).to_numpy().view(np.uint64)
-            parts.append(rows)
-        if parts:
-            rows = np.concatenate(parts)
-            yield pa.record_batch([pa.array([np.sort(rows, order="key").tobytes()], pa.binary())], names=["data"])
+            for path in batch.column(0).to_pylist():
+                shard = Shard(path)
+                later = [np.repeat(c, np.diff(shard.bounds)) for c in unpacked(shard.rest.tobytes(), width - 2)]
+                yield from _dealt([*later, shard.followers], np.ones(len(shard.followers), np.uint32), max(1, width - 2), bits)
 
-    # Keys are unsigned in the files and signed in Spark: flipping the first bit gives both the same order.
-    return _write_blobs(facts.repartitionByRange(F.col("key").bitwiseXOR(F.lit(-(1 << 63)))).mapInArrow(run, "data binary"), path)
+    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(1, len(paths)))
+    return files.mapInArrow(run, "shard bigint, data binary")
 
 
 def discounts(times: list[float]) -> np.ndarray:
@@ -189,92 +295,76 @@ def discounts(times: list[float]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    pair_files: tuple[str, ...]
     word_files: tuple[str, ...]
+    run_files: tuple[tuple[str, ...], ...]  # of single words, pairs and so on
+    sums: tuple[tuple[int, ...], ...]  # the numbers named in HEAD, for each of these
     tokens: int  # in the training texts
     words: int  # different ones
-    pairs: int
-    texts: int
-    pair_times: tuple[int, ...]  # pairs seen 1, 2, 3 and 4 times
-    word_times: tuple[int, ...]  # words seen after 1, 2, 3, 4 and more different words
-
-
-class SortedArrays:
-    """Rows of many mapped files, found by key; each file holds one range of the keys."""
-
-    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray]]):
-        self.parts = sorted((p for p in parts if len(p[0])), key=lambda p: int(p[0][0]))
-        self.firsts = np.array([p[0][0] for p in self.parts], np.uint64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The row of each key; zeros where there is none."""
-        order = np.argsort(keys)
-        ranked = keys[order]
-        cuts = [0, *np.searchsorted(ranked, self.firsts[1:]).tolist(), len(keys)]
-        out = np.zeros(len(keys), np.result_type(*{p[1].dtype for p in self.parts}) if self.parts else np.uint32)
-        for (known, rows), a, b in zip(self.parts, cuts[:-1], cuts[1:]):
-            at = np.minimum(np.searchsorted(known, ranked[a:b]), len(known) - 1)
-            hit = known[at] == ranked[a:b]
-            out[order[a:b][hit]] = rows[at[hit]]
-        return out
 
 
-@lru_cache(maxsize=1)
-def _mapped(model: LanguageModel) -> tuple[SortedArrays, SortedArrays]:
-    pairs = []
-    for path in map(_local, model.pair_files):
-        n, width = np.fromfile(path, "<u8", 2).tolist()
-        pairs.append((np.memmap(path, "<u8", "r", 40, n), np.memmap(path, f"<u{width}", "r", 40 + 8 * n, n)))
-    words = []
-    for path in map(_local, model.word_files):
-        with open(path, "rb") as file:
-            n = file.seek(0, 2) // WORD_ROW.itemsize
-        rows = np.memmap(path, WORD_ROW, "r", 0, n)
-        words.append((np.ascontiguousarray(rows["key"]), rows))
-    return SortedArrays(pairs), SortedArrays(words)
+def _sums(paths: tuple[str, ...]) -> tuple[int, ...]:
+    return tuple(sum((np.fromfile(_local(p), "<u8", len(HEAD)).astype(np.int64) for p in paths), np.zeros(len(HEAD), np.int64)).tolist())
 
 
-def train(texts: DataFrame, text_col: str = "text", shard_bytes: int = 12 << 20) -> LanguageModel:
-    """Count all texts; NULL ones are empty texts, which hold only an end.
+def train(texts: DataFrame, text_col: str = "text", order: int = 3, shard_bytes: int = 12 << 20) -> LanguageModel:
+    """Count all texts in runs of up to `order` words, 2 at least; NULL ones are empty texts, which hold only an end.
 
     There are as many shards as keep each to about `shard_bytes` of text.
     """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
     spark, path = texts.sparkSession, new_folder(texts.sparkSession, "language-model")
     texts = texts.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("bigint"))).first()[0] or 0
     bits = (size // shard_bytes).bit_length()
-    pair_files = _shard_files(_counted_pairs(texts, bits), bits, f"{path}/pairs")
-    _spread(spark, pair_files)
-    facts = store(_word_facts(spark, pair_files), "word-facts")
-    before = F.when(F.col("before") > 4, 5).otherwise(F.col("before"))
-    total = facts.agg(*(F.coalesce(F.sum(f), F.lit(0)).alias(f) for f in FACTS), F.count_if(F.col("uses") > 0).alias("words"),
-                      F.coalesce(F.max(F.when(F.col("key") == int(END), F.col("uses"))), F.lit(0)).alias("texts"),
-                      *(F.count_if(before == n).alias(f"before{n}") for n in range(1, 6))).first()
-    word_files = _word_files(facts, f"{path}/words")
-    _spread(spark, word_files)
-    return LanguageModel(tuple(pair_files), tuple(word_files), total.uses, total.words, total.before, total.texts,
-                         (total.after1, total.after2, total.after3, total.after4), tuple(total[f"before{n}"] for n in range(1, 6)))
+
+    def words(batch: pa.Array) -> list[np.ndarray]:
+        keys, tokens, _, _ = token_codes(batch)
+        return [*_halves(keys), np.bincount(tokens, minlength=len(keys))]
+
+    word_files = _table_files(_counted(texts, words, 2, bits), 2, 2, bits, f"{path}/words")
+
+    def runs(batch: pa.Array) -> list[np.ndarray]:
+        keys, tokens, place, _ = token_codes(batch)
+        return [*with_history(numbered(word_files, keys)[0][tokens], place, order), np.ones(len(tokens), np.uint32)]
+
+    files = [_table_files(_counted(texts, runs, order - 1, bits), order, order - 1, bits, f"{path}/runs-{order}")]
+    for width in range(order, 1, -1):
+        files.append(_table_files(_shorter(spark, files[-1], width, bits), width - 1, max(1, width - 2), bits, f"{path}/runs-{width - 1}"))
+    known = dict(zip(HEAD, _sums(word_files)))
+    return LanguageModel(word_files, tuple(files[::-1]), tuple(map(_sums, files[::-1])), known["total"], known["rows"])
+
+
+def _chances(model: LanguageModel, columns: list[np.ndarray]) -> np.ndarray:
+    """Probability of each row's last word after the others."""
+    chance = np.full(len(columns[-1]), 1 / (model.words + 1))
+    for width, (files, sums) in enumerate(zip(model.run_files[:len(columns)], model.sums), 1):
+        known = dict(zip(HEAD, sums))
+        takes = discounts([known[x] for x in ("once", "twice", "thrice", "four_times")])
+        if width == 1 and known["total"]:
+            often = known["rows"] - known["once"] - known["twice"]
+            chance *= takes[1:] @ [known["once"], known["twice"], often] / known["total"]
+        for shard, _, rows, at in _mapped(files).find(row_keys(columns[-width:-1] if width > 1 else columns[-1:])):
+            count = shard.follower_counts(at, columns[-1][rows])
+            taken = count - takes[np.minimum(count, 3)]
+            if width == 1:
+                chance[rows] += taken / known["total"]
+            else:
+                total, *times = shard.context_sums(at)
+                chance[rows] = (taken + takes[1:] @ np.stack(times) * chance[rows]) / total
+    return chance
 
 
 def log_chances(model: LanguageModel, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(log10 probability, count in the training texts) of each token after the one before it."""
-    pairs, words = _mapped(model)
-    keys, where = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-    facts = words.find(keys)
-    if facts.dtype != WORD_ROW:
-        facts = np.zeros(len(keys), WORD_ROW)
-    known = {name: facts[name].astype(float) for name in FACTS}
-    takes, takes_low = discounts(list(model.pair_times)), discounts(list(model.word_times[:4]))
-    kinds = np.array([*model.word_times[:2], sum(model.word_times[2:])], float)
-    left_low = (takes_low[1:] * kinds).sum() / max(1, model.pairs) if model.pairs else 1.0
-    alone = np.maximum(known["before"] - takes_low[np.minimum(known["before"], 3).astype(int)], 0) / max(1, model.pairs) + left_low / (model.words + 1)
-    follows = np.where(keys == START, model.texts, known["uses"])
-    rest = takes[1] * known["after1"] + takes[2] * known["after2"] + takes[3] * (known["after3"] + known["after4"] + known["after_more"])
-    share = np.where(follows > 0, rest / np.maximum(follows, 1), 1.0)
-    token, context = where[: len(tokens)], where[len(tokens):]
-    count = pairs.find(pair_keys(before, tokens)).astype(float)
-    chance = (count - takes[np.minimum(count, 3).astype(int)]) / np.maximum(follows[context], 1) + share[context] * alone[token]
-    return np.log10(chance), known["uses"][token]
+    """(log10 probability, count in the training texts) of each token, by its key, after those before it.
+
+    `before` has one row for each earlier token, the nearest last; with fewer than the model's order allows, shorter runs decide.
+    """
+    rows = np.vstack([before, tokens])
+    keys, where = np.unique(rows, return_inverse=True)
+    numbers, uses = numbered(model.word_files, keys)
+    columns = list(numbers[where.reshape(rows.shape)])
+    return np.log10(_chances(model, columns)), uses[where.reshape(rows.shape)[-1]]
 
 
 def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -287,8 +377,9 @@ def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col, BATCH_BYTES):
-            tokens, before, text = token_keys(pc.fill_null(batch.column(text_col), ""))
-            chance, uses = log_chances(model, tokens, before)
+            keys, tokens, place, text = token_codes(pc.fill_null(batch.column(text_col), ""))
+            numbers, uses = (x[tokens] for x in numbered(model.word_files, keys))
+            chance = np.log10(_chances(model, with_history(numbers, place, len(model.run_files))))
             base = np.log10((uses + 1) / (model.tokens + model.words + 1))
             n = np.bincount(text, minlength=batch.num_rows)
             score = np.bincount(text, chance, batch.num_rows)

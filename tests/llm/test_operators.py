@@ -251,6 +251,50 @@ def test_language_model_is_a_distribution(spark, docs, none):
     assert language_model.scored(none, empty).count() == 0 and language_model.scored(docs, empty).where("score > 0").count() == 0
 
 
+def kneser_ney(texts, order):
+    """log10 probability of a text by the textbook recursion over dictionaries."""
+    def runs(text):
+        words = ["<s>"] * (order - 1) + text.split() + ["</s>"]
+        return [tuple(words[i:i + order]) for i in range(len(words) - order + 1)]
+
+    levels = {order: Counter(run for text in texts for run in runs(text))}
+    for n in range(order - 1, 0, -1):
+        levels[n] = Counter(run[1:] for run in levels[n + 1])
+    takes = {n: language_model.discounts([sum(c == k for c in level.values()) for k in (1, 2, 3, 4)]) for n, level in levels.items()}
+    follow = defaultdict(list)
+    for level in levels.values():
+        for run, count in level.items():
+            follow[len(run), run[:-1]].append(count)
+
+    def chance(run):
+        if not run:
+            return 1 / (len(levels[1]) + 1)
+        counts, take, count = follow[len(run), run[:-1]], takes[len(run)], levels[len(run)][run]
+        if not counts:
+            return chance(run[1:])
+        return (count - take[min(count, 3)] + sum(take[min(c, 3)] for c in counts) * chance(run[1:])) / sum(counts)
+
+    return lambda text: sum(math.log10(chance(run)) for run in runs(text))
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_matches_the_textbook(spark, order):
+    random.seed(order)
+    seen = [" ".join(random.choices(WORDS, range(20, 0, -1), k=random.randrange(40))) for _ in range(150)] + ["amber basin " * 400]
+    asked = seen[:20] + ["", "unseen amber", "amber basin cedar unseen delta ember"]
+    model = language_model.train(spark.createDataFrame([[t] for t in seen], "text string").repartition(3), order=order, shard_bytes=4000)
+    found = language_model.scored(spark.createDataFrame(list(enumerate(asked)), "id int, text string"), model)
+    expected = kneser_ney(seen, order)
+    assert {r.id: r.score for r in found.collect()} == pytest.approx({i: expected(t) for i, t in enumerate(asked)})
+
+
+def test_language_model_uses_more_than_one_word_of_context(spark):
+    rows = [[f"{a} then {b}"] for a, b in (("amber", "basin"), ("cedar", "delta")) for _ in range(50)]
+    model = language_model.train(spark.createDataFrame(rows, "text string"))
+    right, wrong = (r.score for r in language_model.scored(spark.createDataFrame([["amber then basin"], ["amber then delta"]], "text string").coalesce(1), model).collect())
+    assert right > wrong + 1
+
+
 def test_secrets_are_placed_in_code_points(spark, docs, none):
     # Made-up credentials.
     key, digest, odd = "AKIA" + "ABCD1234EFGH", "0123456789abcdef" * 2, "Zq7Xv9KpW3rT8mYb2LcN5dHs"
