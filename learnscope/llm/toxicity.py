@@ -53,8 +53,11 @@ class FactorizationMachine:
     weights: np.ndarray  # of each bucket
     factors: np.ndarray  # a row for each bucket
 
+    def used(self) -> np.ndarray:
+        return (self.weights != 0) | self.factors.any(axis=1)
+
     def margins(self, rows: np.ndarray, buckets: np.ndarray, count: int) -> np.ndarray:
-        used = self.weights[buckets] != 0
+        used = self.used()[buckets]
         rows, buckets = rows[used], buckets[used]
         out = self.bias + np.bincount(rows, self.weights[buckets], count)
         for v in self.factors[buckets].T:
@@ -62,12 +65,57 @@ class FactorizationMachine:
         return out
 
 
+def paired_terms(rows: list[np.ndarray], labels: np.ndarray, linked: np.ndarray, least_texts: int = 20, least_product: float = 0.5,
+                 factors: int = 4, epochs: int = 20, batch: int = 64, rate: float = 0.3, sparsity: float = 3e-3, seed: int = 7) -> np.ndarray:
+    """Whether each bucket tells the label together with another one, even if neither does alone.
+
+    A first machine has factors for all terms of `least_texts` texts or more, and weights for
+    `linked` ones. Its many small factors would add up to noise in long texts, so it only shows
+    which terms have a partner: one with which their factors' product is `least_product` or more.
+    """
+    random = np.random.default_rng(seed)
+    frequent = np.bincount(np.concatenate([np.empty(0, np.int64), *rows]), minlength=BUCKETS) >= least_texts
+    share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
+    bias, w = float(np.log(share / (1 - share))), np.zeros(BUCKETS)
+    v = np.where(frequent[:, None], random.normal(0, 0.05, (BUCKETS, factors)), 0)
+    w_sum, v_sum, b_sum = np.full(BUCKETS, 1e-2), np.full(BUCKETS, 1e-6), 1.0
+    for _ in range(epochs if len(rows) else 0):
+        for some in np.array_split(random.permutation(len(rows)), max(1, len(rows) // batch)):
+            kept = [rows[i][frequent[rows[i]]] for i in some]
+            at, terms = np.repeat(np.arange(len(some)), [len(x) for x in kept]), np.concatenate(kept)
+            own = v[terms]
+            sums = np.stack([np.bincount(at, x, len(some)) for x in own.T], axis=1)
+            margin = bias + np.bincount(at, w[terms], len(some)) + 0.5 * ((sums ** 2).sum(axis=1) - np.bincount(at, (own ** 2).sum(axis=1), len(some)))
+            error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels[some]) / len(some)
+            used, inverse = np.unique(terms, return_inverse=True)
+            step = np.bincount(inverse, error[at])
+            w_sum[used] += step ** 2
+            w[used] = np.where(linked[used], w[used] - rate / np.sqrt(w_sum[used]) * step, 0)
+            slope = error[at][:, None] * (sums[at] - own)
+            step = np.stack([np.bincount(inverse, x) for x in slope.T], axis=1) + 1e-4 * v[used]
+            v_sum[used] += (step ** 2).sum(axis=1)
+            pace = rate / 3 / np.sqrt(v_sum[used])
+            moved = v[used] - pace[:, None] * step
+            length = np.sqrt((moved ** 2).sum(axis=1))
+            v[used] = moved * (np.maximum(length - pace * sparsity * np.bincount(inverse) / len(some), 0) / np.maximum(length, 1e-12))[:, None]
+            b_sum += error.sum() ** 2
+            bias -= rate / np.sqrt(b_sum) * error.sum()
+    found, known = np.zeros(BUCKETS, bool), np.flatnonzero(v.any(axis=1))
+    small = v[known].astype(np.float32)
+    for i in range(0, len(known), 256):
+        products = np.abs(small[i:i + 256] @ small.T)
+        products[np.arange(len(products)), np.arange(i, i + len(products))] = 0
+        found[known[i:i + 256]] = products.max(axis=1) >= least_product
+    return found
+
+
 def fit(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: int = 20, batch: int = 64,
         rate: float = 0.3, sparsity: float = 5e-4, least_link: float = 25.0, seed: int = 7) -> FactorizationMachine:
     """Fit by adaptive gradient steps; `rows` holds each text's distinct buckets.
 
-    Terms whose presence is linked to the label by a chi-square below `least_link` get no
-    weight, and `sparsity` pulls small weights to zero, so that long texts don't add up noise.
+    Terms whose presence is linked to the label by a chi-square below `least_link` are left out
+    unless they have a partner, and `sparsity` pulls small weights to zero, so that long texts
+    don't add up noise.
     """
     random = np.random.default_rng(seed)
     seen, marked, total, positive = np.zeros(BUCKETS), np.zeros(BUCKETS), len(rows), labels.sum()
@@ -76,7 +124,8 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: in
         marked[terms] += label
     expected = seen * positive / max(1, total)
     link = (marked - expected) ** 2 * total ** 2 / np.maximum(seen * (total - seen) * positive * (total - positive) / max(1, total), 1e-9)
-    rows = [x[link[x] >= least_link] for x in rows]
+    paired = paired_terms(rows, labels, link >= least_link)
+    rows = [x[(link[x] >= least_link) | paired[x]] for x in rows]
     share = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
     bias, w = float(np.log(share / (1 - share))), np.zeros(BUCKETS)
     v = random.normal(0, 0.01, (BUCKETS, factors))
@@ -101,7 +150,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, factors: int = 4, epochs: in
             v[used] -= 0.3 * rate / np.sqrt(v_sum[used]) * step
             b_sum += error.sum() ** 2
             bias -= rate / np.sqrt(b_sum) * error.sum()
-    return FactorizationMachine(bias, w, np.where(w[:, None] != 0, v, 0).astype(np.float32))
+    return FactorizationMachine(bias, w, np.where(((w != 0) | paired)[:, None], v, 0).astype(np.float32))
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col: str = "doc_id",
@@ -130,7 +179,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 20_000, id_col: str =
 
 def scored(docs: DataFrame, model: FactorizationMachine, text_col: str = "text", score_col: str = "score") -> DataFrame:
     """All rows and columns of `docs` plus a score from 0 to 1; NULL and empty texts get the score of no terms."""
-    used = np.flatnonzero(model.weights)
+    used = np.flatnonzero(model.used())
     small = (model.bias, used, model.weights[used], model.factors[used])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -108,6 +108,16 @@ def test_toxicity_learns_words_and_pairs(spark, docs, none):
     assert toxicity.without_toxic(docs, marks.limit(0)).columns == docs.columns
 
 
+def test_toxicity_learns_a_pair_that_is_rare_among_its_terms_texts():
+    draw = np.random.default_rng(1)
+    labels = (draw.random(20_000) < 0.0977).astype(float)
+    labels[:50] = 1  # the texts with both terms
+    rows = [np.concatenate([draw.choice(300, 20, False) + 10, [1] * (i < 1000), [2] * (i < 50 or 1000 <= i < 1950)]).astype(int) for i in range(20_000)]
+    model = toxicity.fit(rows, labels)
+    margins = model.margins(np.repeat(np.arange(len(rows)), [len(x) for x in rows]), np.concatenate(rows), len(rows))
+    assert margins[:50].min() > 0 > margins[50:].max()
+
+
 def arc_file(version, records):
     about, line = {1: ("1 0 x\nURL IP-address Archive-date Content-type Archive-length\n", "{} 192.0.2.7 20010203040506 text/html {}\n"),
                    2: ("2 0 x\nURL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length\n",
