@@ -13,7 +13,8 @@ from learnscope.llm.mixing import mixed_copies
 from learnscope.llm.simhash import without_near_duplicates
 from learnscope.llm.token_files import token_files
 from learnscope.llm.toxicity import without_toxic
-from learnscope.sources.shared import store
+from learnscope.sources.files import delete
+from learnscope.sources.shared import new_folder, tables_dropped
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +47,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each one's result is stored before the next begins."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to the documents; each one's result is stored before the next begins.
+
+    What a stage stored on its way is deleted once its result is written, and that result
+    once the next one is, so the disk never holds more than two stages and the token files.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = new_folder(spark, name.replace(" ", "-"))
+        with tables_dropped(spark):
+            found = stage(spark, docs, sf_dir)
+            found.write.parquet(path)
+        docs = spark.read.schema(found.schema).parquet(path)
+        if before:
+            delete(spark, before)
+        before = path
     return docs

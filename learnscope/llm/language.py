@@ -108,10 +108,11 @@ def fit(windows: np.ndarray, labels: list[str], epochs: int = 4, batch: int = 64
     return network
 
 
-def train(docs: DataFrame, most: int = 1500, most_windows: int = 4, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
+def train(docs: DataFrame, most: int = 1000, most_windows: int = 4, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ByteNetwork:
     """Fit on up to `most` documents of each language, drawn by a hash of their id, with up to `most_windows` windows of each.
 
-    Rows with a NULL id, text or language teach nothing.
+    Rows with a NULL id, text or language teach nothing. Spark drops what can't be among the first
+    1000 of a language before it shuffles; a greater `most` ranks all of a language's ids in one task.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("id is not null and lang is not null and text is not null")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))

@@ -19,12 +19,12 @@ from urllib.parse import unquote, urlparse
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pandas.util import hash_array
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnscope.llm.text import coded_words, mixed, slices
+from learnscope.llm.text import mixed, slices, split_words
 from learnscope.llm.toxicity import held_out
 from learnscope.sources.shared import new_folder
 
@@ -35,16 +35,22 @@ WIDE = 16  # contexts with more followers than this have their sums stored
 HEAD = ("contexts", "rows", "large", "wide", "total", "once", "twice", "thrice", "four_times")
 
 
+def word_keys(words: np.ndarray) -> np.ndarray:
+    """Keys of words in lower case, by which the model knows them."""
+    return hash_array(words, categorize=False)
+
+
 def token_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Keys of the distinct tokens; then for each word and the end of each text, in order: its position in them, its place in the text, the text."""
-    codes, words, bounds = coded_words(pc.ascii_lower(texts))
-    keys = np.fromiter((xxhash.xxh64_intdigest(w.encode()) for w in words), np.uint64, len(words))
+    words, bounds = split_words(pc.ascii_lower(texts))
+    coded = words.dictionary_encode()
+    keys = word_keys(coded.dictionary.to_numpy(zero_copy_only=False))
     sizes = np.diff(bounds) + 1
     ends = np.cumsum(sizes)
-    tokens = np.full(int(sizes.sum()), len(words))
+    tokens = np.full(int(sizes.sum()), len(keys))
     inside = np.ones(len(tokens), bool)
     inside[ends - 1] = False
-    tokens[inside] = codes
+    tokens[inside] = coded.indices.to_numpy()
     return np.append(keys, END), tokens, np.arange(len(tokens)) - np.repeat(ends - sizes, sizes), np.repeat(np.arange(len(sizes)), sizes)
 
 
@@ -70,7 +76,8 @@ def _summed(columns: list[np.ndarray], counts: np.ndarray) -> tuple[list[np.ndar
     """Sorted distinct rows and their counts' sums."""
     if not len(counts):
         return columns, counts
-    order = np.lexsort(columns[::-1])
+    pairs = [columns[i].astype(np.uint64) << np.uint64(32) | columns[i + 1] for i in range(0, len(columns) - 1, 2)]  # fewer sorts
+    order = np.lexsort([*pairs, *columns[2 * len(pairs):]][::-1])
     columns = [c[order] for c in columns]
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
@@ -223,8 +230,15 @@ class Shard:
         return out
 
     def follower_counts(self, at: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Count of each wanted follower after its context; contexts come sorted."""
         low, end = self.bounds[at].astype(np.int64), self.bounds[at + 1].astype(np.int64)
-        high, rows = end.copy(), np.arange(len(at))
+        high = end.copy()
+        groups = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+        many = end[groups] - low[groups] > 32 * WIDE  # contexts with many followers are searched one by one, the others together
+        for a, b in zip(groups[many].tolist(), np.append(groups[1:], len(at))[many].tolist()):
+            low[a:b] += np.searchsorted(self.followers[low[a]:end[a]], wanted[a:b])
+            high[a:b] = low[a:b]
+        rows = np.flatnonzero(low < high)
         while len(rows):
             middle = (low[rows] + high[rows]) // 2
             less = self.followers[middle] < wanted[rows]
@@ -335,10 +349,12 @@ def train(texts: DataFrame, text_col: str = "text", order: int = 3, shard_bytes:
     return LanguageModel(word_files, tuple(files[::-1]), tuple(map(_sums, files[::-1])), known["total"], known["rows"])
 
 
-def _chances(model: LanguageModel, columns: list[np.ndarray]) -> np.ndarray:
-    """Probability of each row's last word after the others."""
-    chance = np.full(len(columns[-1]), 1 / (model.words + 1))
+def _chances(model: LanguageModel, columns: list[np.ndarray], alone: np.ndarray | None = None) -> np.ndarray:
+    """Probability of each row's last word after the others; `alone` is its probability without them, if known."""
+    chance = np.full(len(columns[-1]), 1 / (model.words + 1)) if alone is None else alone.copy()
     for width, (files, sums) in enumerate(zip(model.run_files[:len(columns)], model.sums), 1):
+        if width == 1 and alone is not None:
+            continue
         known = dict(zip(HEAD, sums))
         takes = discounts([known[x] for x in ("once", "twice", "thrice", "four_times")])
         if width == 1 and known["total"]:
@@ -350,7 +366,8 @@ def _chances(model: LanguageModel, columns: list[np.ndarray]) -> np.ndarray:
             if width == 1:
                 chance[rows] += taken / known["total"]
             else:
-                total, *times = shard.context_sums(at)
+                new = np.append(True, at[1:] != at[:-1])  # contexts come sorted; each is summed once
+                total, *times = shard.context_sums(at[new])[:, np.cumsum(new) - 1]
                 chance[rows] = (taken + takes[1:] @ np.stack(times) * chance[rows]) / total
     return chance
 
@@ -378,8 +395,10 @@ def scored(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col, BATCH_BYTES):
             keys, tokens, place, text = token_codes(pc.fill_null(batch.column(text_col), ""))
-            numbers, uses = (x[tokens] for x in numbered(model.word_files, keys))
-            chance = np.log10(_chances(model, with_history(numbers, place, len(model.run_files))))
+            numbers, uses = numbered(model.word_files, keys)
+            alone = _chances(model, [numbers])[tokens]  # looked up once for each different word
+            numbers, uses = numbers[tokens], uses[tokens]
+            chance = np.log10(_chances(model, with_history(numbers, place, len(model.run_files)), alone))
             base = np.log10((uses + 1) / (model.tokens + model.words + 1))
             n = np.bincount(text, minlength=batch.num_rows)
             score = np.bincount(text, chance, batch.num_rows)

@@ -84,9 +84,11 @@ def known_formats(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def labelled_strings(found: DataFrame, most_texts: int = 5000, text_col: str = "text") -> DataFrame:
-    """Training strings from texts: values in known formats, and the words of at most `most_texts` texts that have none."""
+    """Training strings from texts: values in known formats, and the words of those without any among `most_texts` different texts."""
     value = F.explode(F.transform("base_spans", lambda x: F.when(x.kind == "assign", F.regexp_extract(x.value, ASSIGN, 1)).otherwise(x.value)))
-    clean = found.where((F.size("base_spans") == 0) & F.col(text_col).isNotNull()).orderBy(F.xxhash64(text_col)).limit(most_texts)
+    texts = found.where(F.col(text_col).isNotNull()).withColumn("place", F.xxhash64(text_col))
+    last = texts.select("place").distinct().orderBy("place").limit(most_texts).agg(F.max("place")).first()[0]  # sorts hashes, not texts
+    clean = texts.where((F.col("place") <= F.lit(last)) & (F.size("base_spans") == 0)).select("place", text_col).dropDuplicates(["place"])
     words = F.explode(F.regexp_extract_all(text_col, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0)))
     return found.where(F.size("base_spans") > 0).select(value.alias("value"), F.lit(True).alias("is_secret")).unionByName(
         clean.select(words.alias("value"), F.lit(False).alias("is_secret")))
@@ -105,14 +107,17 @@ def _listed(places: Column) -> Column:
     return F.array_join(F.transform(places, lambda x: F.concat_ws(":", x.kind, x.start, x.stop)), ",")
 
 
-def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", further: DataFrame | None = None) -> DataFrame:
     """Per document the number of secrets of each known format, a digest of their places, and the places of all secrets.
 
-    Both models are trained on the documents' own strings. Every input row gives one row;
-    NULL and empty texts hold no secret, and other columns are ignored.
+    Both models are trained on the documents' own strings and on `further` ones (value,
+    is_secret), such as identifiers of a code base whose words the documents don't use.
+    Every input row gives one row; NULL and empty texts hold no secret, and other columns
+    are ignored.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    samples = store(labelled_strings(known_formats(docs)), "labelled-strings")
+    samples = labelled_strings(known_formats(docs))
+    samples = store(samples if further is None else samples.unionByName(further.select("value", "is_secret")), "labelled-strings")
     found = scan(docs, train(samples))
     kinds = F.transform("base_spans", lambda x: x.kind)
     counts = [F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in FORMATS]

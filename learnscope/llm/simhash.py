@@ -16,9 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from learnscope.llm.text import slices
+from learnscope.llm.text import slices, unused
 from learnscope.operators.graph import components
-from learnscope.sources.shared import store
+from learnscope.sources.shared import broadcast_if_small, store
 
 ASCII_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -210,11 +210,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                             shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """The document with the smallest id of each group; of rows that share an id one stays, and rows without one all stay."""
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    first = store(found.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), "first-of-group")
-    return (docs.where(F.col(id_col).isNotNull()).join(first, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.where(F.col(id_col).isNull())))
+    """The document with the smallest id of each group; of rows that share an id one stays, and rows without one all stay.
+
+    Only ids that go or repeat are joined to the texts, and only texts whose id repeats are shuffled.
+    """
+    found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits).where(F.col(id_col).isNotNull())
+    stays = unused(docs, "stays")
+    marks = found.groupBy(id_col).agg(F.max(F.col(id_col) == F.col("component_id")).alias(stays), F.count("*").alias("rows"))
+    marks = store(marks.where(~F.col(stays) | (F.col("rows") > 1)).select(id_col, stays), "gone-or-repeated")
+    marked = docs.join(broadcast_if_small(marks), id_col, "left")
+    kept = marked.where(F.col(stays).isNull()).unionByName(marked.where(stays).dropDuplicates([id_col]))
+    return kept.select(docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:

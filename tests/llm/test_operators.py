@@ -250,7 +250,7 @@ def test_language_model_is_a_distribution(spark, docs, none):
     seen = [["a b a b c"], ["a b c c"], ["b a"], [None], [""]]
     model = language_model.train(spark.createDataFrame(seen, "text string"))
     words = ["a", "b", "c", None, "new"]
-    keys = np.array([xxhash.xxh64_intdigest(w) if w else int(language_model.END) for w in words], np.uint64)
+    keys = np.where([w is None for w in words], language_model.END, language_model.word_keys(np.array([w or "" for w in words], object)))
     for context in [*keys[:3], language_model.START]:
         chance, uses = language_model.log_chances(model, keys, np.full(len(keys), context, np.uint64))
         assert math.isclose((10 ** chance).sum(), 1, rel_tol=1e-6)
