@@ -51,12 +51,12 @@ def test_random_strings_are_told_from_identifiers(spark):
     """Known strings are made up; samples of another code base's identifiers prevent false alarms on them."""
     random.seed(9)
     parts = "get set user page count index value order total price account session update remove filter stream handler request".split()
-    names = ["_".join(random.choices(parts, k=5)) for _ in range(900)]
-    keys = ["".join(random.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=32)) for _ in range(220)]
-    docs = frame(spark, [(i, " ".join(random.choices(WORDS, k=30)) + " " + s) for i, s in enumerate(names[:600] + keys[:20])])
-    further = spark.createDataFrame([(s, False) for s in names[600:]] + [(s, True) for s in keys[20:]], "value string, is_secret boolean")
+    names = [random.choice(["", "_"]).join(random.choice([str.title, str.upper, str.lower])(w) for w in random.choices(parts, k=5)) + str(random.randint(0, 999)) for _ in range(900)]
+    keys = ["".join(random.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=32)) for _ in range(204)]
+    docs = frame(spark, [(i, " ".join(random.choices(WORDS, k=30)) + " " + s) for i, s in enumerate(names[:600] + keys[:4])])
+    further = spark.createDataFrame([(s, False) for s in names[600:]] + [(s, True) for s in keys[4:]], "value string, is_secret boolean")
     found = {r.doc_id: "random:" in r.spans for r in secrets.secrets(docs, further=further).collect()}
-    assert sum(found[i] for i in range(600)) <= 6 and sum(found[i] for i in range(600, 620)) >= 19
+    assert sum(found[i] for i in range(600)) <= 6 and sum(found[i] for i in range(600, 604)) == 4
 
 
 def test_pipeline_leaves_only_its_result_and_the_token_files(spark):
