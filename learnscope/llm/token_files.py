@@ -40,7 +40,7 @@ class TextEncoder:
     and drop white space, where the words' ids in a row are the text's ids.
     """
 
-    def __init__(self, definition: str, remember: int = 500_000):
+    def __init__(self, definition: str, remember: int = 100_000):
         self.whole = Tokenizer.from_str(definition)
         self.type = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
         self.remember, self.known = remember, {}

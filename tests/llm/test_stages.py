@@ -50,7 +50,7 @@ def test_copies_follow_the_mix(spark):
 def test_random_strings_are_told_from_identifiers(spark):
     """Known strings are made up; samples of another code base's identifiers prevent false alarms on them."""
     random.seed(9)
-    parts = "get set user page count index value order total price account session update remove filter stream handler request".split()
+    parts = "get set user page count index value order total price account session update remove filter stream handler request quick jump zebra fox keyword wizard".split()
     names = [random.choice(["", "_"]).join(random.choice([str.title, str.upper, str.lower])(w) for w in random.choices(parts, k=5)) + str(random.randint(0, 999)) for _ in range(900)]
     keys = ["".join(random.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=32)) for _ in range(204)]
     docs = frame(spark, [(i, " ".join(random.choices(WORDS, k=30)) + " " + s) for i, s in enumerate(names[:600] + keys[:4])])
