@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 from learnscope.constants import LOG_TIME_COLUMNS
 from learnscope.operators import sketches
-from learnscope.plans import activity, build, gold, quality, reports, roster, silver
+from learnscope.plans import activity, build, difficulty, export, gold, quality, reports, roster, silver
 from learnscope.plans import models as learned
 from learnscope.sources.catalog import replace_table
+from learnscope.sources.shared import new_folder
 from learnscope.sources.tables import Sources, load_sources
 
 # Default check times for the time-relative reports: the logs cover January to
 # June 2025, so these fall inside and at the end of that span.
 INACTIVE_AS_OF = datetime(2025, 5, 1)
 FRESHNESS_AS_OF = datetime(2025, 6, 1)
+SURVIVAL_AS_OF = datetime(2025, 3, 15, 9)
 
 
 class Models:
@@ -300,6 +302,11 @@ def school_weekly_engagement_trend(spark, folder):
     return reports.school_weekly_engagement_trend(m.engagement, m.roster)
 
 
+def completion_survival(spark, folder, as_of: datetime = SURVIVAL_AS_OF):
+    src = load_sources(spark, folder)
+    return reports.completion_survival(src.messages, src.video, src.assessments, as_of)
+
+
 # ---------------------------------------------------------------- households
 
 def household_components(spark, folder):
@@ -319,9 +326,24 @@ def student_clusters(spark, folder, k: int = 4):
     return learned.student_clusters(m.engagement, m.roster, k)
 
 
-def dropout_risk(spark, folder):
+def dropout_risk(spark, folder, as_of: datetime = INACTIVE_AS_OF):
+    """A fixed time, because a few stragglers after the last lessons would make everybody look inactive."""
     src = load_sources(spark, folder)
-    return learned.dropout_risk(activity.activity_rows(src), roster.roster_current(src.students))
+    return learned.dropout_risk(activity.activity_rows(src), roster.roster_current(src.students), as_of)
+
+
+def activity_difficulty(spark, folder):
+    return difficulty.activity_difficulty(models(spark, folder).assessment_signals)
+
+
+# ---------------------------------------------------------------- exports
+
+def research_export(spark, folder, secret: str = "test-secret", min_group: int = 5):
+    """Exports that leave the house need a secret of their own; the default only serves trials."""
+    m = models(spark, folder)
+    path = new_folder(spark, "research-export")
+    export.research_export(m.engagement, m.roster, secret, min_group).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def activity_recommendation(spark, folder, k: int = 5):

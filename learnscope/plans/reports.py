@@ -6,12 +6,13 @@ ranking is the point of the report.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from learnscope.constants import ANCHOR_TYPES, ASSESSMENT_TYPES, INBOUND, OUTBOUND, WINDOW_TAIL
+from learnscope.constants import ANCHOR_TYPES, ASSESSMENT_TYPES, COMPLETED, INBOUND, OUTBOUND, VIDEO_COMPLETED, WINDOW_TAIL
 from learnscope.functions import count_when, ntz_literal, parse_ts, safe_ratio, seconds_between
 from learnscope.operators.attribution import attribute
 from learnscope.plans import silver
@@ -108,13 +109,15 @@ def payload_fields(messages: DataFrame) -> DataFrame:
     value counts. Fields that hold something else than text are NULL, as are all fields of
     an invalid payload.
     """
-    # As the only item of an array, so that text after the object makes it invalid.
+    # As the only item of an array and as the only field of an object: text after the payload's object, whatever it closes, spoils one of them.
     listed = F.concat(F.lit("["), "payload", F.lit("]"))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    wrapped = F.from_json(F.concat(F.lit('{"p":'), "payload", F.lit("}")), "p struct<url:string>, _corrupt_record string", strict)
     typed = F.try_parse_json(listed)  # NULL also when a key is repeated
-    plain = F.from_json(listed, "array<struct<" + ",".join(f"{name}:string" for name in PAYLOAD_FIELDS) + ">>")
-    parsed = messages.select("student_id", "activity_id", "message_type", typed.alias("_typed"), plain.alias("_plain"))
+    plain = F.from_json(listed, "array<struct<" + ",".join(f"{name}:string" for name in PAYLOAD_FIELDS) + ">>", strict)
+    parsed = messages.select("student_id", "activity_id", "message_type", typed.alias("_typed"), plain.alias("_plain"), wrapped.alias("_wrapped"))
     only = F.get("_plain", F.lit(0))
-    is_object = F.coalesce((F.size("_plain") == 1) & only.isNotNull(), F.lit(False))
+    is_object = F.coalesce((F.size("_plain") == 1) & only.isNotNull() & F.col("_wrapped")["_corrupt_record"].isNull(), F.lit(False))
 
     def text(name: str) -> Column:
         kind = F.schema_of_variant(F.try_variant_get("_typed", f"$[0].{name}", "variant"))
@@ -375,7 +378,7 @@ def replies_per_window(messages: DataFrame, windows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("replies"),
         count_when(F.col("message_type") == "help").alias("help_replies"),
         F.min("ts").alias("first_reply_ts"),
-        count_when(F.col("_own").isNull() | (F.col("_own") != F.col("activity_id"))).alias("relabelled_replies"),
+        count_when(F.col("_own").isNull() | ~F.col("_own").eqNullSafe(F.col("activity_id"))).alias("relabelled_replies"),
     ).select(F.col("student_id").alias("_s"), F.col("activity_id").alias("_a"), "replies", "help_replies",
              "first_reply_ts", "relabelled_replies")
     w = windows.where(F.col("window_start_ts").isNotNull())
@@ -416,8 +419,12 @@ def funnel_by(engagement: DataFrame, roster: DataFrame, dimension: str) -> DataF
 
     Engagement rows without a roster student fall into the NULL group.
     """
-    joined = engagement.join(roster.select("student_id", dimension), "student_id", "left")
+    return _stages_by(engagement.join(roster.select("student_id", dimension), "student_id", "left"), dimension)
+
+
+def _stages_by(joined: DataFrame, dimension: str, *first: Column) -> DataFrame:
     g = joined.groupBy(dimension).agg(
+        *first,
         count_when(F.col("is_reached") == 1).alias("students_reached"),
         count_when(F.col("video_max_progress") > 0).alias("students_watched_video"),
         count_when(F.col("quiz_is_completed") == 1).alias("students_quiz_completed"),
@@ -429,6 +436,54 @@ def funnel_by(engagement: DataFrame, roster: DataFrame, dimension: str) -> DataF
                     safe_ratio("students_project_submitted", "students_reached").alias("cr_reached_to_project"))
 
 
+def engagement_by_grade_at_the_time(engagement: DataFrame, history: DataFrame, export_dates: Sequence[datetime]) -> DataFrame:
+    """Funnel per grade that students were in when a lesson reached them.
+
+    `history` holds the roster's versions (see roster.fold_export), and export k holds from
+    export_dates[k - 1] on. A row takes the latest version that held at its first outbound
+    message, or the first version if none did yet; without such a message, the latest one. A
+    student reached in two grades counts in both.
+    """
+    holds = F.element_at(F.array(*[ntz_literal(d) for d in export_dates]), F.col("from_export"))
+    versions = history.groupBy("student_id").agg(F.array_sort(F.collect_list(F.struct("version", holds.alias("since"), "grade"))).alias("versions"))
+    joined = engagement.join(versions, "student_id", "left")
+    held = F.filter("versions", lambda v: F.col("first_outbound_ts").isNull() | (v["since"] <= F.col("first_outbound_ts")))
+    at_the_time = F.when(F.size(held) > 0, F.element_at(held, -1)["grade"]).otherwise(F.get("versions", F.lit(0))["grade"])
+    return _stages_by(joined.withColumn("grade", at_the_time), "grade", F.count_distinct("student_id").alias("students"))
+
+
+STEPS = {"video_link": "video", "quiz_start_prompt": "quiz", "project_prompt": "project"}  # prompt type -> step it asks for
+
+
+def completion_survival(messages: DataFrame, video: DataFrame, assessments: DataFrame, as_of: datetime) -> DataFrame:
+    """Per activity, step and day after the window's start, the share of students who have not finished the step yet.
+
+    Only rows up to `as_of` count. A student whose window is still open, or has closed without
+    the step, is at risk until then and leaves the count without finishing, so open lessons
+    lower no rate. Days without a finish have no row.
+    """
+    def known(log: DataFrame, column: str) -> DataFrame:
+        return log.where(parse_ts(column) <= ntz_literal(as_of))
+
+    messages = known(messages, "message_ts")
+    windows = silver.activity_windows(messages)
+    steps = (silver.anchors(messages).where(F.col("student_id").isNotNull() & F.col("activity_id").isNotNull())
+             .groupBy(*PAIR).agg(F.collect_set(F.create_map(*[F.lit(x) for kv in STEPS.items() for x in kv])[F.col("message_type")]).alias("steps")))
+    seen = silver.attributed_video_events(known(video, "event_ts"), windows).where(F.col("event_type") == VIDEO_COMPLETED)
+    done = silver.attributed_assessment_events(known(assessments, "event_ts"), windows).where(F.col("event_type") == COMPLETED)
+    finishes = (seen.select(*PAIR, F.lit("video").alias("step"), "event_ts").unionByName(done.select(*PAIR, F.col("assessment_type").alias("step"), "event_ts"))
+                .groupBy(*PAIR, "step").agg(F.min("event_ts").alias("finished_ts")))
+    sent = windows.join(steps, PAIR).withColumn("step", F.explode("steps")).join(finishes, [*PAIR, "step"], "left")
+    until = F.coalesce("finished_ts", F.least("window_end_ts", ntz_literal(as_of)))
+    days = sent.groupBy("activity_id", "step", F.floor(seconds_between("window_start_ts", until) / 86400).alias("day")).agg(
+        F.count("*").alias("left"), F.count("finished_ts").alias("finished"))
+    lesson = Window.partitionBy("activity_id", "step")
+    risk = days.withColumn("at_risk", F.sum("left").over(lesson.orderBy(F.desc("day"))))
+    share = F.product(1 - F.col("finished") / F.col("at_risk")).over(lesson.orderBy("day"))
+    return (risk.withColumn("share_unfinished", share).where(F.col("finished") > 0)
+            .select("activity_id", "step", "day", "at_risk", "finished", "share_unfinished"))
+
+
 def student_engagement_profile(engagement: DataFrame) -> DataFrame:
     """Per student: activities reached, replied, watched and completed, mean progress, last engagement."""
     return engagement.groupBy("student_id").agg(

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from learnscope.operators.graph import connected_components
+from learnscope.sources.catalog import replace_table
 
 ROSTER_COLUMNS = ["student_id", "school_id", "grade", "city", "parent_phone", "gender"]
 
@@ -64,6 +65,37 @@ def merge_roster_counts(stored_counts: DataFrame, new_rows: DataFrame) -> DataFr
             .groupBy(*ROSTER_COLUMNS).agg(F.sum("_n").alias("_n")))
 
 
+HISTORY = ("student_id string, version int, from_export int, to_export int, school_id string, grade bigint, "
+           "city string, parent_phone string, gender string")
+
+
+def fold_export(history: DataFrame, students: DataFrame, number: int) -> DataFrame:
+    """The history of roster rows after a further export.
+
+    `history` has the columns of HISTORY: a student's versions from 1 on, each with the export
+    that opened it and the one that opened the next, NULL for the latest. The export's current
+    row of a student opens a version if any value differs from the latest one, NULL equal to
+    NULL. Students whom the export lacks stay as they are. Exports are folded in order, and
+    folding the latest one again changes nothing.
+    """
+    values = F.struct(*ROSTER_COLUMNS[1:])
+    latest = history.where(F.col("to_export").isNull()).select("student_id", F.col("version").alias("_version"), values.alias("_values"))
+    changed = (roster_current(students).join(latest, "student_id", "left")
+               .where(F.col("_version").isNull() | ~F.col("_values").eqNullSafe(values)))
+    opened = changed.select("student_id", (F.coalesce("_version", F.lit(0)) + 1).alias("version"), F.lit(number).alias("from_export"),
+                            F.lit(None).cast("int").alias("to_export"), *ROSTER_COLUMNS[1:])
+    closed = changed.where(F.col("_version").isNotNull()).select("student_id", F.col("_version").alias("version"), F.lit(number).alias("_closed_by"))
+    kept = history.join(closed, ["student_id", "version"], "left").withColumn("to_export", F.coalesce("_closed_by", "to_export")).drop("_closed_by")
+    return kept.unionByName(opened)
+
+
+def take_export(spark: SparkSession, students: DataFrame, number: int, table: str = "roster_history") -> DataFrame:
+    """Fold an export into the stored history, which begins empty, and return the history."""
+    history = spark.table(table) if spark.catalog.tableExists(table) else spark.createDataFrame([], HISTORY)
+    replace_table(fold_export(history, students, number), table)
+    return spark.table(table)
+
+
 def households(students: DataFrame) -> DataFrame:
     """Students grouped into households: linked by a shared parent phone, directly or in chains.
 

@@ -27,6 +27,8 @@ def test_payload_fields(spark):
         '{"url":"x"}': (True, "x", None), '{"url":"x"} trailing': (False, None, None), '{"url":"x","url":"y"}': (True, "y", None),
         '{"url":5}': (True, None, None), '{"text":" \\u00e9\\n "}': (True, None, " é\n "), None: (False, None, None), "[1]": (False, None, None),
         '{"url":"x"': (False, None, None), '{"url":null}': (True, None, None), "{}": (True, None, None), "": (False, None, None),
+        "{'url':'x'}": (False, None, None), '{"url":"x"}] junk': (False, None, None), '{"url":"x"}} junk': (False, None, None), '{"n":NaN,"url":"x"}': (False, None, None),
+        '{"n":{"url":"z"},"url":"x"}': (True, "x", None), '{"url":"x"},{"url":"y"}': (False, None, None),
     }
     for payload, expected in cases.items():
         r = reports.payload_fields(messages(spark, [payload])).first()
