@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from learnscope.constants import LOG_TIME_COLUMNS
 from learnscope.operators import sketches
-from learnscope.plans import activity, build, difficulty, export, gold, quality, reports, roster, silver
+from learnscope.plans import activity, build, difficulty, export, gold, quality, reminders, reports, roster, silver
 from learnscope.plans import models as learned
 from learnscope.sources.catalog import replace_table
 from learnscope.sources.shared import new_folder
@@ -24,7 +24,7 @@ from learnscope.sources.tables import Sources, load_sources
 # June 2025, so these fall inside and at the end of that span.
 INACTIVE_AS_OF = datetime(2025, 5, 1)
 FRESHNESS_AS_OF = datetime(2025, 6, 1)
-SURVIVAL_AS_OF = datetime(2025, 3, 15, 9)
+OPEN_AS_OF = datetime(2025, 3, 15, 9)
 
 
 class Models:
@@ -302,11 +302,21 @@ def school_weekly_engagement_trend(spark, folder):
     return reports.school_weekly_engagement_trend(m.engagement, m.roster)
 
 
-def completion_survival(spark, folder, as_of: datetime = SURVIVAL_AS_OF):
+def completion_survival(spark, folder, as_of: datetime = OPEN_AS_OF):
     src = load_sources(spark, folder)
     return reports.completion_survival(src.messages, src.video, src.assessments, as_of)
 
 
+def reminder_worklist(spark, folder, as_of: datetime = OPEN_AS_OF):
+    src = load_sources(spark, folder)
+    return reminders.reminder_worklist(src.messages, src.video, src.assessments, as_of)
+
+
+def matched_reminder_effect(spark, folder):
+    src = load_sources(spark, folder)
+    return reminders.matched_reminder_effect(src.messages, src.video)
+
+
 # ---------------------------------------------------------------- households
 
 def household_components(spark, folder):
