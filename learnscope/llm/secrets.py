@@ -84,12 +84,15 @@ def known_formats(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def labelled_strings(found: DataFrame, most_texts: int = 5000, text_col: str = "text") -> DataFrame:
-    """Training strings from texts: values in known formats, and the words of those without any among `most_texts` different texts."""
+    """Training strings from texts: values in known formats, and the words of those without any among `most_texts` different texts.
+
+    Words long enough to be reported as random strings don't teach what is ordinary, or unknown secrets would vouch for themselves.
+    """
     value = F.explode(F.transform("base_spans", lambda x: F.when(x.kind == "assign", F.regexp_extract(x.value, ASSIGN, 1)).otherwise(x.value)))
     texts = found.where(F.col(text_col).isNotNull()).withColumn("place", F.xxhash64(text_col))
     last = texts.select("place").distinct().orderBy("place").limit(most_texts).agg(F.max("place")).first()[0]  # sorts hashes, not texts
     clean = texts.where((F.col("place") <= F.lit(last)) & (F.size("base_spans") == 0)).select("place", text_col).dropDuplicates(["place"])
-    words = F.explode(F.regexp_extract_all(text_col, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0)))
+    words = F.explode(F.filter(F.regexp_extract_all(text_col, F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0)), lambda w: ~w.rlike(RANDOM)))
     return found.where(F.size("base_spans") > 0).select(value.alias("value"), F.lit(True).alias("is_secret")).unionByName(
         clean.select(words.alias("value"), F.lit(False).alias("is_secret")))
 
