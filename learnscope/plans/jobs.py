@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from learnscope.constants import LOG_TIME_COLUMNS
 from learnscope.operators import sketches
-from learnscope.plans import activity, build, difficulty, export, gold, quality, reminders, reports, roster, silver
+from learnscope.plans import activity, build, difficulty, export, gold, published, quality, reminders, reports, roster, silver
 from learnscope.plans import models as learned
 from learnscope.sources.catalog import replace_table
+from learnscope.sources.cleaning import clean_sources
 from learnscope.sources.shared import new_folder
 from learnscope.sources.tables import Sources, load_sources
 
@@ -196,6 +197,16 @@ def typed_sources(spark, folder):
     return quality.typed_sources(logs, _table_writer(spark, "typed_"))
 
 
+def source_cleaning(spark, folder):
+    return clean_sources(load_sources(spark, folder), new_folder(spark, "clean-sources"))
+
+
+def published_model_tests(spark, folder):
+    """Publish all layers, then test them from a session of its own."""
+    build.full_build(spark, load_sources(spark, folder))
+    return published.model_tests(spark.newSession())
+
+
 def source_profile(spark, folder):
     return quality.source_profile(load_sources(spark, folder).as_dict())
 
