@@ -2,8 +2,11 @@
 
 from datetime import datetime
 
+from learnscope.operators.attribution import attribute
 from learnscope.plans import silver
 from learnscope.sources.schemas import SOURCE_SCHEMAS
+from learnscope.sources.tables import load_sources
+from tests.helpers import data_dir
 
 
 def msgs(spark, rows):
@@ -114,3 +117,30 @@ def test_lower_median_takes_the_lower_middle(spark):
     df = spark.createDataFrame(rows, "g string, v int")
     got = {r.g: r.m for r in lower_median(df, "g", "v", "m").collect()}
     assert got == {"even": 2, "odd": 5, "repeats": 7}
+
+
+def test_video_signals_shuffle_the_events_once(spark):
+    src = load_sources(spark, data_dir("sf0.001"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # plan for tables too large to be sent to every task
+
+    def shuffles(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    try:
+        windows = silver.activity_windows(src.messages)
+        placed = attribute(silver.typed_video(src.video), windows, keep_bucket=True)
+        signals = silver.video_signals(silver.attributed_video_events(src.video, windows, keep_bucket=True))
+        assert shuffles(signals) == shuffles(placed) + 1  # that of the sessions' summaries
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_long_and_short_windows_hold_the_events_between_their_times(spark):
+    windows = spark.sql("""SELECT * FROM VALUES ('S1', 'A1', TIMESTAMP_NTZ '1970-01-01 00:00:00', TIMESTAMP_NTZ '2025-03-01 10:00:00'),
+        ('S1', 'A2', TIMESTAMP_NTZ '2025-03-01 10:00:00', TIMESTAMP_NTZ '2025-03-08 10:00:00') AS t(student_id, activity_id, window_start_ts, window_end_ts)""")
+    events = spark.sql("""SELECT student_id, CAST(NULL AS STRING) AS activity_id, CAST(ts AS TIMESTAMP_NTZ) AS event_ts FROM VALUES ('S1', '1999-05-05 00:00:00'),
+        ('S1', '2025-03-01 09:59:59'), ('S1', '2025-03-01 10:00:00'), ('S1', '2025-03-08 10:00:00'), ('S2', '2025-03-02 00:00:00'), (NULL, '2025-03-02 00:00:00') AS t(student_id, ts)""")
+    found = attribute(events, windows, how="left").select("student_id", "event_ts", "activity_id", "_attributed").collect()
+    assert sorted((str(r[0]), str(r[1])[:16], r[2], r[3]) for r in found) == [
+        ("None", "2025-03-02 00:00", None, False), ("S1", "1999-05-05 00:00", "A1", True), ("S1", "2025-03-01 09:59", "A1", True),
+        ("S1", "2025-03-01 10:00", "A2", True), ("S1", "2025-03-08 10:00", None, False), ("S2", "2025-03-02 00:00", None, False)]
