@@ -80,8 +80,11 @@ PROPENSITY_FEATURES = ["total_messages", "outbound_message_count", "inbound_mess
 
 
 def completion_propensity(examples: DataFrame) -> DataFrame:
-    """Train on students not held out; score held-out pairs with a completion probability."""
-    data = examples.withColumn("label", F.col("label").cast("double"))
+    """Train on students not held out; score held-out pairs with a completion probability.
+
+    Learning reads the examples several times, so they are worked out once and stored.
+    """
+    data = store(examples.withColumn("label", F.col("label").cast("double")), "examples")
     train = data.where(~held_out(F.col("student_id")))
     test = data.where(held_out(F.col("student_id")))
     model = _classifier(PROPENSITY_FEATURES).fit(train)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from learnscope.operators import sketches
-from learnscope.plans import jobs
+from learnscope.plans import jobs, models
 from learnscope.sources.tables import load_sources
 from tests.helpers import data_dir, spark_rows
 
@@ -181,3 +181,28 @@ def test_assessment_completion_latency_rank_bound(spark, folder):
         v = values[(r.activity_id, r.assessment_type)]
         assert r.completed_pairs == len(v) and min(v) >= 0
         assert _rank_ok(v, r.median_hours, 0.5) and _rank_ok(v, r.p90_hours, 0.9)
+
+
+def _counted(df):
+    """`df`, and the number of its rows that have been worked out so far."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(count, df.schema), seen
+
+
+def test_propensity_examples_are_worked_out_once(spark):
+    values = [f"(id * {i + 3}) % 7 AS {name}" for i, name in enumerate(models.PROPENSITY_FEATURES)]
+    examples, seen = _counted(spark.range(200).selectExpr("CONCAT('S', id) AS student_id", "'A1' AS activity_id", "CAST(id % 3 = 0 AS INT) AS label", *values))
+    assert len(models.completion_propensity(examples).collect()) == 40
+    assert seen.value == 200
+
+
+def _made_up_engagement(spark):
+    return spark.range(300).selectExpr(
+        "CONCAT('S', id % 60) AS student_id", "CONCAT('A', id % 7) AS activity_id", "1 AS is_reached", "CAST(id % 2 AS INT) AS has_any_inbound",
+        "CAST(id % 100 AS DOUBLE) AS video_max_progress", "CAST(id % 3 = 0 AS INT) AS has_video_completed",
+        "CAST(id % 5 = 0 AS INT) AS quiz_is_completed", "CAST(id % 11 = 0 AS INT) AS project_is_completed")
