@@ -114,9 +114,9 @@ def student_clusters(engagement: DataFrame, roster: DataFrame, k: int = 4, seed:
     """Cluster students by engagement profile into `k` groups (k-means on standardised features).
 
     Returns the profile, the student's grade from the roster (NULL when absent)
-    and `cluster` (0 to k-1).
+    and `cluster` (0 to k-1). The profiles are stored, since learning reads them many times.
     """
-    profile = student_profile(engagement).fillna(0.0)
+    profile = store(student_profile(engagement).fillna(0.0), "profiles")
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=PROFILE_FEATURES, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),

@@ -206,3 +206,10 @@ def _made_up_engagement(spark):
         "CONCAT('S', id % 60) AS student_id", "CONCAT('A', id % 7) AS activity_id", "1 AS is_reached", "CAST(id % 2 AS INT) AS has_any_inbound",
         "CAST(id % 100 AS DOUBLE) AS video_max_progress", "CAST(id % 3 = 0 AS INT) AS has_video_completed",
         "CAST(id % 5 = 0 AS INT) AS quiz_is_completed", "CAST(id % 11 = 0 AS INT) AS project_is_completed")
+
+
+def test_clusters_read_engagement_once(spark):
+    engagement, seen = _counted(_made_up_engagement(spark))
+    roster = spark.range(60).selectExpr("CONCAT('S', id) AS student_id", "7L AS grade")
+    assert len(models.student_clusters(engagement, roster).collect()) == 60
+    assert seen.value == 300
