@@ -203,7 +203,7 @@ def activity_recommendation(engagement: DataFrame, k: int = 5, rank: int = 8, se
     get k candidates more than the class may have seen. So k unseen ones remain whenever
     the catalogue has them, and a student's candidates stay in proportion to the history.
     """
-    data = engagement_strength(engagement)
+    data = store(engagement_strength(engagement), "feedback")
     users = dense_index(data, "student_id", "_u")
     items = dense_index(data, "activity_id", "_i")
     indexed = store(data.join(users, "student_id").join(items, "activity_id"), "strengths")

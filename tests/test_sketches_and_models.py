@@ -213,3 +213,9 @@ def test_clusters_read_engagement_once(spark):
     roster = spark.range(60).selectExpr("CONCAT('S', id) AS student_id", "7L AS grade")
     assert len(models.student_clusters(engagement, roster).collect()) == 60
     assert seen.value == 300
+
+
+def test_recommendations_read_engagement_once(spark):
+    engagement, seen = _counted(_made_up_engagement(spark))
+    assert models.activity_recommendation(engagement, k=1).count() > 0
+    assert seen.value == 300
