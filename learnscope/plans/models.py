@@ -165,8 +165,8 @@ def dropout_risk(activity: DataFrame, roster: DataFrame, as_of: datetime | None
     start = as_of - horizon
     active = (activity.where((F.col("ts") >= ntz_literal(start)) & (F.col("ts") < ntz_literal(as_of)))
               .select("student_id").distinct().withColumn("_active", F.lit(1)))
-    examples = (_history_features(activity, roster, start).join(active, "student_id", "left")
-                .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active"))
+    examples = store(_history_features(activity, roster, start).join(active, "student_id", "left")
+                     .withColumn("label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)).drop("_active"), "examples")
     scored = _classifier(RISK_FEATURES).fit(examples).transform(_history_features(activity, roster, as_of))
     return scored.select("student_id", *RISK_FEATURES, _probability().alias("dropout_risk"))
 

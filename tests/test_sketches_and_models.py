@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -219,3 +220,12 @@ def test_recommendations_read_engagement_once(spark):
     engagement, seen = _counted(_made_up_engagement(spark))
     assert models.activity_recommendation(engagement, k=1).count() > 0
     assert seen.value == 300
+
+
+def test_dropout_examples_are_worked_out_once(spark):
+    rows, seen = _counted(spark.range(500).selectExpr(
+        "CONCAT('S', id % 50) AS student_id", "TIMESTAMP_NTZ '2025-03-01 09:00:00' + MAKE_DT_INTERVAL(CAST(id % (20 + id % 50) AS INT)) AS ts",
+        "'video' AS source"))
+    roster = spark.range(50).selectExpr("CONCAT('S', id) AS student_id", "7L AS grade")
+    assert models.dropout_risk(rows, roster, datetime(2025, 4, 20)).count() > 0
+    assert seen.value <= 3 * 500  # the examples' history, who was active since, and the history to be scored
