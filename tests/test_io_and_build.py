@@ -231,3 +231,17 @@ def test_typed_copies_and_quarantine_tables_are_written(spark):
         assert clean == counts[(name, "clean")]
         assert clean + bad.count() == df.count()
         assert bad.where(F.col("reason") == "clean").count() == 0
+
+
+def test_the_first_batch_is_computed_without_matching_its_students(spark):
+    plans = []
+
+    def note(src):
+        plans.append(src.video._jdf.queryExecution().optimizedPlan().toString())
+        return src.video.groupBy("student_id").count()
+    store = BucketedStore(spark, fresh_dir() + "/store", buckets=4, outputs={"events": note})
+    src = fixture_sources(spark)
+    logs = {"bq_messages": src.messages, "bq_video_events": src.video, "bq_assessment_events": src.assessments}
+    store.merge(logs, 0)
+    store.merge({name: df.limit(1) for name, df in logs.items()}, 1)
+    assert ["Join" in plan for plan in plans] == [False, True]
