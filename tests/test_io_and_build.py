@@ -245,3 +245,16 @@ def test_the_first_batch_is_computed_without_matching_its_students(spark):
     store.merge(logs, 0)
     store.merge({name: df.limit(1) for name, df in logs.items()}, 1)
     assert ["Join" in plan for plan in plans] == [False, True]
+
+
+def test_logs_land_together_and_resume(spark):
+    root, src = fresh_dir(), fixture_sources(spark)
+    logs = {"bq_messages": src.messages, "bq_video_events": src.video}
+    folders = [{name: f"{root}/{part}/{name}" for name in logs} for part in ("in", "landed", "checkpoints")]
+    for arrived in (1, 2, 2):
+        for name, df in logs.items():
+            if not os.path.exists(folders[0][name]) or len(spark.read.parquet(folders[0][name]).inputFiles()) < arrived:
+                df.coalesce(1).write.mode("append").parquet(folders[0][name])
+        streams.land_streams(spark, *folders)
+        counts = {r.table_name: (r["rows"], r.distinct_source_rows) for r in streams.landing_report(spark, folders[1]).collect()}
+        assert counts == {name: (arrived * df.count(),) * 2 for name, df in logs.items()}
