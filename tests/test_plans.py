@@ -42,3 +42,8 @@ def test_filters_and_columns_reach_the_scan(spark):
 def test_stratified_sample_limits_groups_before_the_shuffle(spark):
     plan = plan_of(jobs.stratified_event_sample(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+def test_stratified_sample_ranks_only_the_lowest_draws(spark):
+    plan = plan_of(jobs.stratified_event_sample(spark, data_dir("sf0.001")))
+    assert "BroadcastHashJoin" in plan[plan.index("WindowGroupLimit"):]

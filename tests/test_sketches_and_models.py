@@ -229,3 +229,13 @@ def test_dropout_examples_are_worked_out_once(spark):
     roster = spark.range(50).selectExpr("CONCAT('S', id) AS student_id", "7L AS grade")
     assert models.dropout_risk(rows, roster, datetime(2025, 4, 20)).count() > 0
     assert seen.value <= 3 * 500  # the examples' history, who was active since, and the history to be scored
+
+
+def test_stratified_sample_takes_the_lowest_draws(spark):
+    rows = [(None if i % 3 == 0 else "ab"[i % 2] if i % 50 else "rare", i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, i int").repartition(5)
+    draws = df.select("g", "i", F.xxhash64(F.lit(7), "i").alias("u")).collect()
+    expected = {(g, r.i, n + 1) for g in {r.g for r in draws}
+                for n, r in enumerate(sorted((r for r in draws if r.g == g), key=lambda r: r.u)[:20])}
+    sample = sketches.stratified_sample(df.withColumn("_i", F.col("i")), "g", 20, 7, ["_i"])
+    assert {tuple(r) for r in sample.collect()} == expected and len(expected) == 80
