@@ -54,25 +54,23 @@ def typed_sources(logs: dict[str, DataFrame], write=None) -> DataFrame:
 
 
 def source_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per source column: rows, NULLs, distinct non-NULL values and text lengths in code points."""
+    """Per source column: rows, NULLs, distinct non-NULL values and text lengths in code points.
+
+    Each column is read and grouped by itself, so a task holds distinct values of one column only.
+    """
     parts = []
     for name, df in tables.items():
-        aggs, specs = [F.count(F.lit(1)).alias("_rows")], []
-        for i, field in enumerate(df.schema.fields):
-            c = F.col(field.name)
-            is_text = isinstance(field.dataType, T.StringType)
-            aggs += [count_when(c.isNull()).alias(f"_n{i}"), F.count_distinct(c).alias(f"_d{i}"),
-                     (F.min(F.char_length(c)) if is_text else F.lit(None).cast("int")).alias(f"_lo{i}"),
-                     (F.max(F.char_length(c)) if is_text else F.lit(None).cast("int")).alias(f"_hi{i}")]
-            specs.append(F.struct(F.lit(field.name).alias("column_name"), F.col(f"_n{i}").alias("nulls"),
-                                  F.col(f"_d{i}").alias("distinct_values"),
-                                  F.col(f"_lo{i}").cast("int").alias("min_length"),
-                                  F.col(f"_hi{i}").cast("int").alias("max_length")))
-        row = df.agg(*aggs)
-        parts.append(row.select(F.lit(name).alias("table_name"), F.col("_rows").alias("rows"),
-                                F.explode(F.array(*specs)).alias("_c"))
-                     .select("table_name", "_c.column_name", "rows", "_c.nulls", "_c.distinct_values",
-                             "_c.min_length", "_c.max_length"))
+        for field in df.schema.fields:
+            value, n = F.col("_value"), F.col("_n")
+            length = F.char_length(value) if isinstance(field.dataType, T.StringType) else F.lit(None)
+            values = df.groupBy(F.col(field.name).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+            parts.append(values.agg(
+                F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("rows"),
+                F.coalesce(F.sum(F.when(value.isNull(), n)), F.lit(0)).cast("bigint").alias("nulls"),
+                F.count(value).alias("distinct_values"),
+                F.min(length).cast("int").alias("min_length"),
+                F.max(length).cast("int").alias("max_length"),
+            ).select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*"))
     return _union_all(parts)
 
 

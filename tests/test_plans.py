@@ -47,3 +47,7 @@ def test_stratified_sample_limits_groups_before_the_shuffle(spark):
 def test_stratified_sample_ranks_only_the_lowest_draws(spark):
     plan = plan_of(jobs.stratified_event_sample(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan[plan.index("WindowGroupLimit"):]
+
+
+def test_source_profile_groups_each_column_by_itself(spark):
+    assert "Expand" not in plan_of(jobs.source_profile(spark, data_dir("sf0.001")))

@@ -239,3 +239,11 @@ def test_stratified_sample_takes_the_lowest_draws(spark):
                 for n, r in enumerate(sorted((r for r in draws if r.g == g), key=lambda r: r.u)[:20])}
     sample = sketches.stratified_sample(df.withColumn("_i", F.col("i")), "g", 20, 7, ["_i"])
     assert {tuple(r) for r in sample.collect()} == expected and len(expected) == 80
+
+
+def test_source_profile_by_hand(spark):
+    from learnscope.plans.quality import source_profile
+    tables = {"t": spark.createDataFrame([("é", 1.0), ("abc", None), ("abc", 1.0), (None, None)], "s string, x double"),
+              "empty": spark.createDataFrame([], "s string")}
+    assert {tuple(r) for r in source_profile(tables).collect()} == {
+        ("t", "s", 4, 1, 2, 1, 3), ("t", "x", 4, 2, 1, None, None), ("empty", "s", 0, 0, 0, None, None)}
