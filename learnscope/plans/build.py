@@ -70,6 +70,7 @@ class Build:
         if self.silver_as_tables:
             if self._is_view(name):
                 self.spark.sql(f"DROP VIEW silver.`{name}`")
+            self.spark.sql(f"DROP TABLE IF EXISTS silver.`{STORED}{name}`")
             return self.table("silver", name, lambda: df)
         stored = self._stored(f"silver.{STORED}{name}", lambda: df)
         if self.spark.catalog.tableExists(f"silver.{name}") and not self._is_view(name):

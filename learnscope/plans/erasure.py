@@ -30,7 +30,8 @@ def erase_students(spark: SparkSession, student_ids: Iterable[str], silver_as_ta
     before = {name: spark.table(name).count() for name in reported}
     build = Build(spark, Sources(*(spark.table(name).where(~theirs) for name in bronze)), silver_as_tables, resume=False)
     build.run()
-    for layer, name, kind in build.published:
-        drop_old_versions(spark, f"{layer}.{STORED * (kind == 'view')}{name}")
+    for layer, name, _ in build.published:
+        for stored in (name, f"{STORED}{name}"):  # earlier builds may have published a view where this one has a table
+            drop_old_versions(spark, f"{layer}.{stored}")
     rows = [(name.split(".")[1], before[name], spark.table(name).count()) for name in reported]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

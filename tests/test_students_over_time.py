@@ -77,8 +77,8 @@ def test_erased_students_are_in_no_file(spark):
     for name, df in src.as_dict().items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     stored = Sources(*(spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet") for name in src.as_dict()))
-    for _ in range(2):  # leaves earlier versions
-        build.full_build(spark, stored)
+    for as_tables in (True, False, False):  # leaves earlier versions
+        build.full_build(spark, stored, as_tables)
     found = {r.table_name: (r.rows_before, r.rows_after) for r in erasure.erase_students(spark, ["S1 "]).collect()}
     assert found["bronze_crm_students"] == (4, 3) and found["bronze_bq_messages"] == (9, 3) and found["bronze_bq_video_events"] == (13, 2)
     assert found["gold_cumulative_engagement"] == (3, 2)
