@@ -258,3 +258,19 @@ def test_logs_land_together_and_resume(spark):
         streams.land_streams(spark, *folders)
         counts = {r.table_name: (r["rows"], r.distinct_source_rows) for r in streams.landing_report(spark, folders[1]).collect()}
         assert counts == {name: (arrived * df.count(),) * 2 for name, df in logs.items()}
+
+
+def test_a_batch_of_all_students_is_computed_without_matching_them(spark):
+    plans = []
+
+    def engagement(src):
+        plans.append(src.video._jdf.queryExecution().optimizedPlan().toString())
+        return gold.engagement_from_sources(src)
+    store = BucketedStore(spark, fresh_dir() + "/store", buckets=4, outputs={"engagement": engagement})
+    src = fixture_sources(spark)
+    logs = {"bq_messages": src.messages, "bq_video_events": src.video, "bq_assessment_events": src.assessments}
+    store.merge(logs, 0)
+    store.merge(logs, 1)
+    assert ["Join" in plan for plan in plans] == [False, False]
+    twice = Sources(src.students, *(df.unionByName(df) for df in logs.values()))
+    assert spark_rows(store.engagement()) == spark_rows(gold.engagement_from_sources(twice))
