@@ -15,6 +15,7 @@ import string
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,12 @@ BLOCK_IDS = 1 << 19
 TOKEN_FILE = "word_bpe_49k.json"
 
 
+def _runs(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The pieces of `values` from each start, of each size, in a row."""
+    ends = np.cumsum(sizes)
+    return values[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 class TextEncoder:
     """Ids of whole texts by a tokenizer; each distinct word is encoded once while it is remembered.
 
@@ -40,10 +47,11 @@ class TextEncoder:
     and drop white space, where the words' ids in a row are the text's ids.
     """
 
-    def __init__(self, definition: str, remember: int = 100_000):
+    def __init__(self, definition: str, remember: int = 500_000):
         self.whole = Tokenizer.from_str(definition)
         self.type = np.dtype("<u2" if self.whole.get_vocab_size() <= 1 << 16 else "<u4")
-        self.remember, self.known = remember, {}
+        self.remember = remember
+        self.known = pa.array([], pa.string()), np.empty(0, self.type), np.empty(0, np.int64)  # words, their ids in a row, how many each has
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ends = None
         if suffix:
@@ -53,40 +61,56 @@ class TextEncoder:
                 {"type": "WhitespaceSplit"}, {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}}
             self.plain = Tokenizer.from_str(json.dumps(plain))
 
-    def _ids(self, texts: list[str], tokenizer: Tokenizer) -> list[np.ndarray]:
-        return [np.array(x.ids, self.type) for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[str]) -> None:
-        """Letters in normal form and lower case need no normalising and are encoded many at a time."""
-        plain = [w for w in words if w.isalpha() and w.lower() == w and unicodedata.is_normalized("NFC", w)]
-        for i in range(0, len(plain), 1 << 14):
-            some = plain[i:i + (1 << 14)]
-            ids = np.concatenate(self._ids([" ".join(some[k:k + 64]) for k in range(0, len(some), 64)], self.plain))
-            cuts = np.flatnonzero(self.ends[ids]) + 1
-            self.known.update(zip(some, np.split(ids, cuts[:-1]), strict=True))
-        rest = [w for w in words if w not in self.known]
-        self.known.update(zip(rest, self._ids(rest, self.whole), strict=True))
+    def _ids(self, texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and how many each text has."""
+        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), self.type, int(sizes.sum())), sizes
+
+    def _plain_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like _ids() for words of letters in normal form and lower case, which need no normalising and are encoded many at a time."""
+        lists = pa.ListArray.from_arrays(pa.array([*range(0, len(words), 64), len(words)], pa.int32()), words)
+        lines = pc.binary_join(lists, " ").to_pylist()
+        ids = np.concatenate([np.empty(0, self.type), *(self._ids(lines[i:i + 256], self.plain)[0] for i in range(0, len(lines), 256))])
+        return ids, np.diff(np.flatnonzero(self.ends[ids]) + 1, prepend=0)
+
+    def _word_ids(self, array: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like _ids() for distinct words: plain ones as their letters and the punctuation behind them, others as they are."""
+        words, stems = array.to_pylist(), pc.ascii_rtrim(array, characters=string.punctuation)
+        plain = np.array(pc.ascii_is_alpha(stems))
+        unsure = np.flatnonzero(~plain)
+        plain[unsure] = [x.isalpha() and x.lower() == x and unicodedata.is_normalized("NFC", x) for x in stems.take(pa.array(unsure)).to_pylist()]
+        behind = np.array(pc.binary_length(array)) - np.where(plain, np.array(pc.binary_length(stems)), 0)
+        at, rest = np.flatnonzero(behind), {}
+        codes = [rest.setdefault(words[i][-n:], len(rest)) for i, n in zip(at.tolist(), behind[at].tolist())]
+        (a, a_sizes), (b, b_sizes) = self._plain_ids(stems.filter(pa.array(plain))), self._ids(list(rest), self.whole)
+        pieces = np.zeros((len(words), 2), np.int64)  # each word's letters and what else it has; piece 0 is empty
+        pieces[plain, 0] = np.arange(len(a_sizes)) + 1
+        pieces[at, 1] = np.array(codes, np.int64) + len(a_sizes) + 1
+        sizes = np.concatenate([[0], a_sizes, b_sizes])
+        taken = sizes[pieces]
+        return _runs(np.concatenate([a, b]), (np.cumsum(sizes) - sizes)[pieces].ravel(), taken.ravel()), taken.sum(axis=1)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids begin and end."""
         if self.ends is None:
-            found = self._ids([x or "" for x in texts.to_pylist()], self.whole)
-            return np.concatenate([np.empty(0, self.type), *found]), np.concatenate([[0], np.cumsum([len(x) for x in found])])
+            ids, sizes = self._ids([x or "" for x in texts.to_pylist()], self.whole)
+            return ids, np.concatenate([[0], np.cumsum(sizes)])
         codes, words, bounds = coded_words(pc.ascii_lower(texts))
-        if len(self.known) > self.remember:
-            self.known = {}
-        parts = []
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            parts.append((stem, word[len(stem):]) if stem.isalpha() else (word, ""))
-        self._learn(list({x for pair in parts for x in pair if x and x not in self.known}))
-        none = np.empty(0, self.type)
-        ids = [self.known[x] if x else none for pair in parts for x in pair]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)).reshape(-1, 2).sum(axis=1)
-        flat, starts = np.concatenate([none, *ids]), np.cumsum(sizes) - sizes
+        words = pa.array(words, pa.string())
+        known, ids, sizes = self.known
+        found = pc.index_in(words, value_set=known)
+        new = words.filter(found.is_null())
+        at = np.array(found.fill_null(-1))
+        at[at < 0] = len(known) + np.arange(len(new))
+        new_ids, new_sizes = self._word_ids(new)
+        ids, sizes = np.concatenate([ids, new_ids]), np.concatenate([sizes, new_sizes])
+        self.known = pa.concat_arrays([known, new]), ids, sizes
+        if len(sizes) > self.remember:  # only the words of these texts stay
+            self.known = words, _runs(ids, (np.cumsum(sizes) - sizes)[at], sizes[at]), sizes[at]
+        codes = at[codes]
         taken = sizes[codes]
-        ends = np.concatenate([[0], np.cumsum(taken)])
-        return flat[np.repeat(starts[codes] - ends[:-1], taken) + np.arange(ends[-1])], ends[bounds]
+        return _runs(ids, (np.cumsum(sizes) - sizes)[codes], taken), np.concatenate([[0], np.cumsum(taken)])[bounds]
 
 
 @functools.lru_cache(maxsize=2)

@@ -240,6 +240,29 @@ def test_words_encode_as_whole_texts_do():
         assert ids[a:b].tolist() == encoder.whole.encode(text or "", add_special_tokens=False).ids
 
 
+class Recorder:
+    """A tokenizer that keeps the texts it was given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, []
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_words_of_the_last_texts_are_not_encoded_again():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKEN_FILE), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read(), remember=2)
+    whole = encoder.whole
+    encoder.whole, encoder.plain = Recorder(whole), Recorder(encoder.plain)
+    for text, new in (("one two, 3x", {"one two", ",", "3x"}), ("3x one four two, one", {"four"}), (None, set()), ("five", {"five"})):
+        encoder.whole.texts, encoder.plain.texts = [], []
+        ids, bounds = encoder.encode(pa.array([None, text], pa.string()))
+        assert ids.tolist() == whole.encode(text or "", add_special_tokens=False).ids and bounds.tolist() == [0, 0, len(ids)]
+        assert {*encoder.whole.texts, *encoder.plain.texts} == new
+
+
 def test_code_lengths_are_limited_and_complete():
     lengths = token_files.code_lengths(np.array([1, 1, 2, 3, 5, 8, 13, 21, 34]), 5)
     assert lengths.max() == 5 and sum(2.0 ** -x for x in lengths) == 1
