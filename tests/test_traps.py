@@ -1,9 +1,11 @@
 """Tie and NULL rules of the engagement model on made-up rows."""
 
+import re
 from datetime import datetime
 
 from learnscope.operators.attribution import attribute
 from learnscope.plans import silver
+from learnscope.plans.reports import activity_subjects
 from learnscope.sources.schemas import SOURCE_SCHEMAS
 from learnscope.sources.tables import load_sources
 from tests.helpers import data_dir
@@ -135,6 +137,18 @@ def test_video_signals_shuffle_the_events_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_equal_payloads_are_parsed_once_and_counted_each(spark):
+    # Made-up prompts: Maths is sent three times with one payload, Art twice with two, and one payload isn't JSON.
+    sent = ['{"topic": "Maths"}'] * 3 + ['{"topic": "Art"}', '{"subject": "Art"}', "Art", None]
+    messages = spark.createDataFrame([("S1", "A1", "2025-03-01 09:00:00", "outbound", "video_link", p) for p in sent], SOURCE_SCHEMAS["bq_messages"])
+    subjects = activity_subjects(messages)
+    assert [tuple(r) for r in subjects.collect()] == [("A1", "Maths")]
+    plan = subjects._jdf.queryExecution().optimizedPlan().toString()
+    counted = re.search(r"Aggregate \[activity_id#\d+, payload#\d+\]", plan)
+    below = plan[counted.end():].partition("\n")[2]
+    assert "json" in plan.lower() and "json" not in below.lower()
+
+
 def test_long_and_short_windows_hold_the_events_between_their_times(spark):
     windows = spark.sql("""SELECT * FROM VALUES ('S1', 'A1', TIMESTAMP_NTZ '1970-01-01 00:00:00', TIMESTAMP_NTZ '2025-03-01 10:00:00'),
         ('S1', 'A2', TIMESTAMP_NTZ '2025-03-01 10:00:00', TIMESTAMP_NTZ '2025-03-08 10:00:00') AS t(student_id, activity_id, window_start_ts, window_end_ts)""")
