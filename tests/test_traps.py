@@ -3,7 +3,7 @@
 import re
 from datetime import datetime
 
-from learnscope.operators.attribution import attribute
+from learnscope.operators.attribution import attribute, bucketed_windows
 from learnscope.plans import silver
 from learnscope.plans.reports import activity_subjects
 from learnscope.sources.schemas import SOURCE_SCHEMAS
@@ -137,6 +137,19 @@ def test_video_signals_shuffle_the_events_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_signals_order_sessions_only_if_these_are_asked_for(spark):
+    src = load_sources(spark, data_dir("sf0.001"))
+    signals = silver.video_signals(silver.attributed_video_events(src.video, silver.activity_windows(src.messages), keep_bucket=True))
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (signals, signals.select("student_id", "activity_id", "video_max_progress"))]
+    assert ["_opened" in plan for plan in plans] == [True, False]
+
+
+def test_windows_of_two_weeks_are_listed_twice_at_most(spark):
+    windows = spark.sql("""SELECT 'S1' AS student_id, 'A1' AS activity_id, t AS window_start_ts, t + INTERVAL 13 DAYS AS window_end_ts
+        FROM (SELECT explode(sequence(TIMESTAMP_NTZ '2025-03-01 10:00:00', TIMESTAMP_NTZ '2025-03-14 10:00:00', INTERVAL 1 DAY)) AS t)""")
+    assert max(r["count"] for r in bucketed_windows(windows).groupBy("window_start_ts").count().collect()) == 2
+
+
 def test_equal_payloads_are_parsed_once_and_counted_each(spark):
     # Made-up prompts: Maths is sent three times with one payload, Art twice with two, and one payload isn't JSON.
     sent = ['{"topic": "Maths"}'] * 3 + ['{"topic": "Art"}', '{"subject": "Art"}', "Art", None]
