@@ -62,6 +62,7 @@ def test_old_versions_are_deleted_and_the_latest_stays(spark):
     for n in (1, 2, 3):
         replace_table(spark.range(n), name)
     old = spark.table(name).inputFiles()
+    assert all(f.endswith(".zstd.parquet") for f in old)  # smaller than the default
     replace_table(spark.range(4), name)
     drop_old_versions(spark, name)
     assert spark.table(name).count() == 4

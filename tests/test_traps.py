@@ -144,6 +144,12 @@ def test_signals_order_sessions_only_if_these_are_asked_for(spark):
     assert ["_opened" in plan for plan in plans] == [True, False]
 
 
+def test_signals_of_stored_events_shuffle_once(spark):
+    src = load_sources(spark, data_dir("sf0.001"))
+    plan = silver.video_signals(silver.typed_video(src.video))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_windows_of_two_weeks_are_listed_twice_at_most(spark):
     windows = spark.sql("""SELECT 'S1' AS student_id, 'A1' AS activity_id, t AS window_start_ts, t + INTERVAL 13 DAYS AS window_end_ts
         FROM (SELECT explode(sequence(TIMESTAMP_NTZ '2025-03-01 10:00:00', TIMESTAMP_NTZ '2025-03-14 10:00:00', INTERVAL 1 DAY)) AS t)""")
